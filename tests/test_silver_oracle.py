@@ -1,0 +1,36 @@
+"""Each silver job equals its reference SQL on the small and the irregular tables."""
+
+import pytest
+
+from wardlake.operators import silver_sql as Q
+from wardlake.plans import jobs
+
+from .support import assert_same_bag, duck
+
+CASES = [
+    ("patients_flatten", jobs.patients_flatten_job, Q.PATIENTS_FLATTEN_SQL),
+    ("encounters_flatten", jobs.encounters_flatten_job, Q.ENCOUNTERS_FLATTEN_SQL),
+    ("observations_flatten", jobs.observations_flatten_job, Q.OBSERVATIONS_FLATTEN_SQL),
+    ("conditions_flatten", jobs.conditions_flatten_job, Q.CONDITIONS_FLATTEN_SQL),
+    ("observations_by_code", jobs.observations_by_code_job, Q.OBSERVATIONS_BY_CODE_SQL),
+    ("admission_weights", jobs.admission_weights_job, Q.ADMISSION_WEIGHTS_SQL),
+    ("silver_stays", jobs.silver_stays_job, Q.SILVER_STAYS_SQL),
+    ("silver_creatinine", jobs.silver_creatinine_job, Q.SILVER_CREATININE_SQL),
+    ("silver_urine_output", jobs.silver_urine_output_job, Q.SILVER_URINE_OUTPUT_SQL),
+    ("silver_aki_baselines", jobs.silver_aki_baselines_job, Q.SILVER_AKI_BASELINES_SQL),
+    ("creatinine_spike", jobs.creatinine_spike_job, Q.CREATININE_SPIKE_SQL),
+    ("creatinine_ratio", jobs.creatinine_ratio_job, Q.CREATININE_RATIO_SQL),
+    ("urine_low_output", jobs.urine_low_output_job, Q.URINE_LOW_OUTPUT_SQL),
+    ("silver_kdigo_labels", jobs.silver_kdigo_labels_job, Q.SILVER_KDIGO_LABELS_SQL),
+    ("vitals_classify", jobs.vitals_classify_job, Q.VITALS_CLASSIFY_SQL),
+    ("silver_vitals", jobs.silver_vitals_job, Q.SILVER_VITALS_SQL),
+    ("silver_comorbidities", jobs.silver_comorbidities_job, Q.SILVER_COMORBIDITIES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_matches_reference_sql(spark, request, folder, name, job, sql):
+    path = request.getfixturevalue(folder)
+    n = assert_same_bag(job(spark, path), duck(path), sql)
+    assert n > 0

@@ -1,0 +1,72 @@
+"""DuckDB SQL fragments for the parsing rules, used by the reference SQL of each query.
+
+The reference SQL restates what a query returns in plain SQL over the raw tables,
+registered as views under their own names (``patients``, ``labevents``, ...). The
+fragments below spell out the same field rules as :mod:`wardlake.functions.fhir`.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+_TIME = (
+    r"^\s*(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)"
+    r"\s*(Z|[+-]\d{2}:?\d{2})?\s*$"
+)
+
+
+def ref(x: str) -> str:
+    """Reference id: drop quotes and closing braces, split on '/', second piece."""
+    return f"split_part(replace(replace({x}, '''', ''), '}}', ''), '/', 2)"
+
+
+def quoted(x: str, key: str) -> str:
+    return f"nullif(regexp_extract({x}, '''{key}'':\\s*''([^'']+)''', 1), '')"
+
+
+def ts(x: str) -> str:
+    """Time text to TIMESTAMP with any trailing offset applied (UTC wall time)."""
+    local = f"regexp_extract({x}, '{_TIME}', 1)"
+    off = f"regexp_extract({x}, '{_TIME}', 2)"
+    minutes = (
+        f"(CASE WHEN regexp_matches({off}, '^[+-]') THEN "
+        f"(CASE WHEN left({off}, 1) = '-' THEN -1 ELSE 1 END) * "
+        f"(try_cast(substr({off}, 2, 2) AS INTEGER) * 60 + try_cast(right({off}, 2) AS INTEGER)) "
+        f"ELSE 0 END)"
+    )
+    base = f"try_cast(coalesce(nullif({local}, ''), {x}) AS TIMESTAMP)"
+    return f"({base} - to_minutes(CAST({minutes} AS BIGINT)))"
+
+
+def qty(x: str) -> str:
+    return (
+        f"try_cast(nullif(regexp_extract({x}, "
+        f"'''value'':\\s*([+-]?[0-9.]+(?:[eE][+-]?[0-9]+)?)', 1), '') AS DOUBLE)"
+    )
+
+
+def system(x: str) -> str:
+    return f"nullif(regexp_extract({x}, '''system'':\\s*''([^'']+)''', 1), '')"
+
+
+def code_token(x: str) -> str:
+    return f"nullif(regexp_extract({x}, '''code'':\\s*''?([a-zA-Z0-9.]+)', 1), '')"
+
+
+def like_any(x: str, codes) -> str:
+    return "(" + " OR ".join(f"{x} LIKE '%{c}%'" for c in codes) + ")"
+
+
+def interval(delta: timedelta) -> str:
+    micros = int(round(delta.total_seconds() * 1_000_000))
+    return f"to_microseconds({micros})"
+
+
+def with_ctes(ctes: list[tuple[str, str]], body: str) -> str:
+    """``WITH a AS (...), b AS (...) body``."""
+    if not ctes:
+        return body
+    seen = {}
+    for name, sql in ctes:
+        seen.setdefault(name, sql)
+    return "WITH " + ",\n".join(f"{n} AS (\n{s}\n)" for n, s in seen.items()) + "\n" + body
