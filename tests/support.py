@@ -31,6 +31,8 @@ def _norm(v):
             return "nan"
         if math.isinf(v):
             return v
+        if abs(v) < 1e-9:
+            return 0.0
         return float(f"{v:.9g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()

@@ -1,0 +1,49 @@
+"""Outcome, feature and data-quality jobs equal their reference SQL."""
+
+import pytest
+
+from wardlake.operators import analytics_sql as Q
+from wardlake.plans import jobs
+
+from .support import assert_same_bag, duck
+
+CASES = [
+    ("stay_aki_summary", jobs.stay_aki_summary_job, Q.STAY_AKI_SUMMARY_SQL),
+    ("aki_incidence_by_month", jobs.aki_incidence_by_month_job, Q.AKI_INCIDENCE_BY_MONTH_SQL),
+    ("aki_incidence_by_comorbidity", jobs.aki_incidence_by_comorbidity_job, Q.AKI_INCIDENCE_BY_COMORBIDITY_SQL),
+    ("aki_incidence_by_age_gender", jobs.aki_incidence_by_age_gender_job, Q.AKI_INCIDENCE_BY_AGE_GENDER_SQL),
+    ("stay_feature_table", jobs.stay_feature_table_job, Q.STAY_FEATURE_TABLE_SQL),
+    ("vitals_hourly_pivot", jobs.vitals_hourly_pivot_job, Q.VITALS_HOURLY_PIVOT_SQL),
+    ("labels_with_last_vitals", jobs.labels_with_last_vitals_job, Q.LABELS_WITH_LAST_VITALS_SQL),
+    ("urine_hourly_rate", jobs.urine_hourly_rate_job, Q.URINE_HOURLY_RATE_SQL),
+    ("creatinine_daily_stats", jobs.creatinine_daily_stats_job, Q.CREATININE_DAILY_STATS_SQL),
+    ("aki_episodes", jobs.aki_episodes_job, Q.AKI_EPISODES_SQL),
+    ("creatinine_trend_slope", jobs.creatinine_trend_slope_job, Q.CREATININE_TREND_SLOPE_SQL),
+    ("vitals_hourly_grid_ffill", jobs.vitals_hourly_grid_ffill_job, Q.VITALS_HOURLY_GRID_FFILL_SQL),
+    ("icu_episode_merge", jobs.icu_episode_merge_job, Q.ICU_EPISODE_MERGE_SQL),
+    ("aki_daily_state_transitions", jobs.aki_daily_state_transitions_job, Q.AKI_DAILY_STATE_TRANSITIONS_SQL),
+    ("kaplan_meier_aki_onset", jobs.kaplan_meier_aki_onset_job, Q.KAPLAN_MEIER_AKI_ONSET_SQL),
+    ("orphan_references", jobs.orphan_references_job, Q.ORPHAN_REFERENCES_SQL),
+    ("duplicate_row_report", jobs.duplicate_row_report_job, Q.DUPLICATE_ROW_REPORT_SQL),
+    ("latest_lab_results", jobs.latest_lab_results_job, Q.LATEST_LAB_RESULTS_SQL),
+    ("lab_window_coverage", jobs.lab_window_coverage_job, Q.LAB_WINDOW_COVERAGE_SQL),
+    ("overlapping_stay_windows", jobs.overlapping_stay_windows_job, Q.OVERLAPPING_STAY_WINDOWS_SQL),
+    ("late_arrival_monitor", jobs.late_arrival_monitor_job, Q.LATE_ARRIVAL_MONITOR_SQL),
+    ("bronze_parse_audit", jobs.bronze_parse_audit_job, Q.BRONZE_PARSE_AUDIT_SQL),
+    ("icd_code_frequencies", jobs.icd_code_frequencies_job, Q.ICD_CODE_FREQUENCIES_SQL),
+    ("comorbidity_prevalence", jobs.comorbidity_prevalence_job, Q.COMORBIDITY_PREVALENCE_SQL),
+    ("icu_hourly_census", jobs.icu_hourly_census_job, Q.ICU_HOURLY_CENSUS_SQL),
+]
+
+
+# Reports that are legitimately empty on clean inputs.
+MAY_BE_EMPTY = {"orphan_references"}
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_matches_reference_sql(spark, request, folder, name, job, sql):
+    path = request.getfixturevalue(folder)
+    n = assert_same_bag(job(spark, path), duck(path), sql)
+    if name not in MAY_BE_EMPTY:
+        assert n > 0

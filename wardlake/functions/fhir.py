@@ -70,8 +70,10 @@ def parse_time(c: Column | str) -> Column:
         + F.regexp_extract(offset, _OFFSET_PARTS, 3).try_cast("int")
     )
     shift = F.coalesce(sign * minutes, F.lit(0))
-    # Local time minus its offset is UTC: 10:00-05:00 is 15:00 UTC.
-    return F.timestamp_add("MINUTE", -shift, ts)
+    # Local time minus its offset is UTC: 10:00-05:00 is 15:00 UTC. Interval arithmetic
+    # on timestamp_ntz is zone-free, unlike timestamp_add/timestamp_diff, which follow
+    # the session zone across daylight-saving changes.
+    return ts - F.make_dt_interval(F.lit(0), F.lit(0), shift, F.lit(0))
 
 
 def quantity_value(c: Column | str) -> Column:
@@ -123,3 +125,16 @@ def interval_lit(delta) -> Column:
 def interval_sql(delta) -> str:
     micros = int(round(delta.total_seconds() * 1_000_000))
     return f"INTERVAL '{micros / 1_000_000:.6f}' SECOND"
+
+
+def micros_between(start, end) -> Column:
+    """(end - start) in microseconds as a bigint, independent of the session time zone."""
+    return ((_col(end) - _col(start)).cast("decimal(38,6)") * F.lit(1_000_000)).cast("bigint")
+
+
+def hour_floor(c: Column | str) -> Column:
+    """A timestamp_ntz truncated to its hour, independent of the session time zone."""
+    c = _col(c)
+    return F.make_timestamp_ntz(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0)
+    )

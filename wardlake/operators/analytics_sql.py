@@ -1,0 +1,293 @@
+"""Reference SQL (DuckDB) for the outcome, feature and data-quality queries.
+
+Built on the common table expressions of :mod:`wardlake.operators.silver_sql`; each
+constant is one SELECT over the raw tables registered as views under their own names.
+Approximate queries have no entry here: their tests check the stated error bounds.
+"""
+
+from __future__ import annotations
+
+from ..functions import codes as C
+from ..functions.sqltext import code_token, interval, like_any, qty, quoted, ref, ts, with_ctes
+from . import silver_sql as S
+
+HOUR_US = 3_600_000_000
+DAY_US = 86_400_000_000
+
+SUMMARY = ("summary", f"""
+SELECT s.stay_id,
+       coalesce(bool_or(l.is_aki), false) AS any_aki,
+       min(CASE WHEN l.is_aki THEN l.charttime END) AS first_aki_time,
+       (epoch_us(min(CASE WHEN l.is_aki THEN l.charttime END)) - epoch_us(s.intime)) / {HOUR_US}.0 AS hours_to_aki,
+       count(l.stay_id) AS label_rows,
+       count(CASE WHEN l.criteria_absolute_spike THEN 1 END) AS spike_rows,
+       count(CASE WHEN l.criteria_relative_rolling THEN 1 END) AS rolling_rows,
+       count(CASE WHEN l.criteria_urine_output THEN 1 END) AS urine_rows
+FROM stays s LEFT JOIN labels l ON s.stay_id = l.stay_id
+GROUP BY s.stay_id, s.intime""")
+SUMMARY_CTES = S.LABEL_CTES + [SUMMARY]
+
+STAY_AKI_SUMMARY_SQL = with_ctes(SUMMARY_CTES, "SELECT * FROM summary")
+
+AKI_INCIDENCE_BY_MONTH_SQL = with_ctes(SUMMARY_CTES, """
+SELECT CAST(date_trunc('month', s.intime) AS DATE) AS month, count(*) AS stays,
+       count(CASE WHEN m.any_aki THEN 1 END) AS aki_stays, count(CASE WHEN m.any_aki THEN 1 END) / count(*) AS aki_rate
+FROM stays s JOIN summary m ON s.stay_id = m.stay_id
+GROUP BY 1""")
+
+STAY_FLAGS = ("stay_flags", "SELECT s.stay_id, s.patient_id, " + ", ".join(
+    f"coalesce(c.{f}, 0) AS {f}" for f in C.HISTORY_FLAGS
+) + " FROM stays s LEFT JOIN comorb c ON s.patient_id = c.patient_id")
+
+AKI_INCIDENCE_BY_COMORBIDITY_SQL = with_ctes(
+    SUMMARY_CTES + S.COMORB_CTES + [STAY_FLAGS],
+    "SELECT flag, value, count(*) AS stays, count(CASE WHEN any_aki THEN 1 END) AS aki_stays, "
+    "count(CASE WHEN any_aki THEN 1 END) / count(*) AS aki_rate FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{f}' AS flag, CAST(f.{f} AS INTEGER) AS value, m.any_aki FROM stay_flags f "
+        f"JOIN summary m ON f.stay_id = m.stay_id"
+        for f in C.HISTORY_FLAGS
+    )
+    + ") GROUP BY flag, value",
+)
+
+AKI_INCIDENCE_BY_AGE_GENDER_SQL = with_ctes(SUMMARY_CTES, """
+SELECT age_band, gender, count(*) AS stays, count(CASE WHEN any_aki THEN 1 END) AS aki_stays,
+       count(CASE WHEN any_aki THEN 1 END) / count(*) AS aki_rate
+FROM (
+  SELECT CASE WHEN s.age IS NULL THEN 'unknown' WHEN s.age < 30 THEN '<30'
+              WHEN s.age < 40 THEN '30-39' WHEN s.age < 50 THEN '40-49'
+              WHEN s.age < 60 THEN '50-59' WHEN s.age < 70 THEN '60-69'
+              WHEN s.age < 80 THEN '70-79' WHEN s.age < 90 THEN '80-89' ELSE '90+' END AS age_band,
+         coalesce(s.gender, 'unknown') AS gender, m.any_aki
+  FROM stays s JOIN summary m ON s.stay_id = m.stay_id)
+GROUP BY age_band, gender""")
+
+FIRST_DAY = ("first_day", """
+SELECT v.stay_id,
+       avg(CASE WHEN v.vital_type = 'heart_rate' THEN v.valuenum END) AS hr_mean_24h,
+       avg(CASE WHEN v.vital_type = 'map' THEN v.valuenum END) AS map_mean_24h,
+       avg(CASE WHEN v.vital_type = 'bun' THEN v.valuenum END) AS bun_mean_24h
+FROM vitals v JOIN stays s ON v.stay_id = s.stay_id
+WHERE v.charttime >= s.intime AND v.charttime < s.intime + INTERVAL 24 HOUR
+GROUP BY v.stay_id""")
+FEATURES = ("features", "SELECT s.stay_id, s.age, s.gender, s.admission_weight, " + ", ".join(
+    f"f.{x}" for x in C.HISTORY_FLAGS
+) + """, b.baseline_creatinine, d.hr_mean_24h, d.map_mean_24h, d.bun_mean_24h, m.any_aki
+FROM stays s JOIN stay_flags f ON s.stay_id = f.stay_id
+LEFT JOIN baselines b ON s.stay_id = b.stay_id
+LEFT JOIN first_day d ON s.stay_id = d.stay_id
+JOIN summary m ON s.stay_id = m.stay_id""")
+FEATURE_CTES = SUMMARY_CTES + S.COMORB_CTES + [STAY_FLAGS] + S.VITALS_CTES + [FIRST_DAY, FEATURES]
+STAY_FEATURE_TABLE_SQL = with_ctes(FEATURE_CTES, "SELECT * FROM features")
+
+HOURLY = ("hourly", """
+SELECT stay_id, date_trunc('hour', charttime) AS hour,
+       avg(CASE WHEN vital_type = 'heart_rate' THEN valuenum END) AS heart_rate,
+       avg(CASE WHEN vital_type = 'map' THEN valuenum END) AS map,
+       avg(CASE WHEN vital_type = 'bun' THEN valuenum END) AS bun,
+       count(*) AS readings
+FROM vitals WHERE charttime IS NOT NULL GROUP BY 1, 2""")
+VITALS_HOURLY_PIVOT_SQL = with_ctes(S.VITALS_CTES + [HOURLY], "SELECT * FROM hourly")
+
+
+def _last(kind: str) -> tuple[str, str]:
+    return (f"last_{kind}", f"SELECT stay_id, charttime, max(valuenum) AS v FROM vitals "
+                            f"WHERE vital_type = '{kind}' AND charttime IS NOT NULL GROUP BY 1, 2")
+
+
+LABELS_WITH_LAST_VITALS_SQL = with_ctes(
+    S.LABEL_CTES + S.VITALS_CTES + [_last("heart_rate"), _last("map"), _last("bun"),
+                                    ("lrow", "SELECT stay_id, charttime, is_aki, row_number() OVER () AS rid FROM labels")],
+    """
+SELECT l.stay_id, l.charttime, l.is_aki, h.v AS last_heart_rate, m.v AS last_map, b.v AS last_bun
+FROM lrow l
+ASOF LEFT JOIN last_heart_rate h ON l.stay_id = h.stay_id AND l.charttime >= h.charttime
+ASOF LEFT JOIN last_map m ON l.stay_id = m.stay_id AND l.charttime >= m.charttime
+ASOF LEFT JOIN last_bun b ON l.stay_id = b.stay_id AND l.charttime >= b.charttime""",
+)
+
+URINE_HOURLY_RATE_SQL = with_ctes(S.STAYS_CTES + S.URINE_CTES, """
+SELECT u.stay_id, u.hour, u.urine_ml, u.urine_ml / nullif(s.admission_weight, 0) AS ml_per_kg_h
+FROM (SELECT stay_id, date_trunc('hour', charttime) AS hour, sum(urine_volume) AS urine_ml
+      FROM urine WHERE charttime IS NOT NULL GROUP BY 1, 2) u
+LEFT JOIN stays s ON u.stay_id = s.stay_id""")
+
+CREATININE_DAILY_STATS_SQL = with_ctes(S.CREAT_CTES, f"""
+SELECT c.stay_id,
+       CAST(floor((epoch_us(c.charttime) - epoch_us(s.intime)) / {DAY_US}.0) AS INTEGER) AS day,
+       count(*) AS n, min(c.valuenum) AS min_scr, max(c.valuenum) AS max_scr, avg(c.valuenum) AS mean_scr
+FROM creatinine c JOIN stays s ON c.stay_id = s.stay_id
+GROUP BY 1, 2""")
+
+AKI_EPISODES_SQL = with_ctes(S.LABEL_CTES, """
+SELECT stay_id, min(charttime) AS episode_start, max(charttime) AS episode_end, count(*) AS positive_times
+FROM (
+  SELECT stay_id, charttime, pos,
+         sum(CASE WHEN pos THEN 0 ELSE 1 END) OVER (PARTITION BY stay_id ORDER BY charttime
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM (SELECT stay_id, charttime, bool_or(is_aki) AS pos FROM labels
+        WHERE charttime IS NOT NULL GROUP BY 1, 2))
+WHERE pos GROUP BY stay_id, run""")
+
+CREATININE_TREND_SLOPE_SQL = with_ctes(S.CREAT_CTES, f"""
+SELECT stay_id, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept
+FROM (SELECT c.stay_id, (epoch_us(c.charttime) - epoch_us(s.intime)) / {DAY_US}.0 AS x, c.valuenum AS y
+      FROM creatinine c JOIN stays s ON c.stay_id = s.stay_id)
+GROUP BY stay_id HAVING min(x) < max(x)""")
+
+VITALS_HOURLY_GRID_FFILL_SQL = with_ctes(S.VITALS_CTES + [HOURLY], """
+SELECT g.stay_id, g.hour,
+  last_value(h.heart_rate IGNORE NULLS) OVER w AS heart_rate,
+  last_value(h.map IGNORE NULLS) OVER w AS map,
+  last_value(h.bun IGNORE NULLS) OVER w AS bun
+FROM (SELECT stay_id, unnest(generate_series(date_trunc('hour', intime), date_trunc('hour', outtime),
+                                             INTERVAL 1 HOUR)) AS hour
+      FROM stays WHERE intime IS NOT NULL AND outtime IS NOT NULL
+        AND date_trunc('hour', outtime) >= date_trunc('hour', intime)) g
+LEFT JOIN hourly h ON g.stay_id = h.stay_id AND g.hour = h.hour
+WINDOW w AS (PARTITION BY g.stay_id ORDER BY g.hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""")
+
+ICU_EPISODE_MERGE_SQL = with_ctes(S.STAYS_CTES, """
+SELECT patient_id, min(intime) AS episode_start, max(outtime) AS episode_end, count(*) AS stays,
+       arg_min(stay_id, (intime, stay_id)) AS first_stay_id
+FROM (
+  SELECT *, sum(new_ep) OVER (PARTITION BY patient_id ORDER BY intime, stay_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep
+  FROM (
+    SELECT patient_id, stay_id, intime, outtime,
+      CASE WHEN prev_end IS NULL OR intime > prev_end + INTERVAL 24 HOUR THEN 1 ELSE 0 END AS new_ep
+    FROM (SELECT *, max(outtime) OVER (PARTITION BY patient_id ORDER BY intime, stay_id
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+          FROM stays WHERE patient_id IS NOT NULL AND intime IS NOT NULL AND outtime IS NOT NULL)))
+GROUP BY patient_id, ep""")
+
+AKI_DAILY_STATE_TRANSITIONS_SQL = with_ctes(S.LABEL_CTES + [("days", f"""
+SELECT stay_id, day, bool_or(is_aki) AS aki FROM (
+  SELECT l.stay_id, CAST(floor((epoch_us(l.charttime) - epoch_us(s.intime)) / {DAY_US}.0) AS INTEGER) AS day, l.is_aki
+  FROM labels l JOIN stays s ON l.stay_id = s.stay_id WHERE l.charttime IS NOT NULL)
+WHERE day >= 0 GROUP BY 1, 2""")], """
+SELECT from_state, to_state, count(*) AS transitions,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_state) AS probability
+FROM (
+  SELECT CASE WHEN a.aki THEN 'aki' ELSE 'no_aki' END AS from_state,
+         CASE WHEN b.aki THEN 'aki' ELSE 'no_aki' END AS to_state
+  FROM days a JOIN days b ON a.stay_id = b.stay_id AND b.day = a.day + 1)
+GROUP BY 1, 2""")
+
+KAPLAN_MEIER_AKI_ONSET_SQL = with_ctes(SUMMARY_CTES + [("km", f"""
+SELECT CASE WHEN ev THEN greatest(0.0, hours_to_aki)
+            ELSE (epoch_us(outtime) - epoch_us(intime)) / {HOUR_US}.0 END AS t, ev
+FROM (SELECT s.intime, s.outtime, m.hours_to_aki,
+             coalesce(m.any_aki AND m.first_aki_time <= s.outtime, false) AS ev
+      FROM stays s JOIN summary m ON s.stay_id = m.stay_id
+      WHERE s.intime IS NOT NULL AND s.outtime IS NOT NULL)""")], """
+SELECT t AS t_hours, at_risk, events,
+       product(1.0 - events / at_risk) OVER (ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS survival
+FROM (SELECT e.t, (SELECT count(*) FROM km k WHERE k.t >= e.t) AS at_risk, count(*) AS events
+      FROM km e WHERE e.ev GROUP BY e.t)""")
+
+ORPHAN_REFERENCES_SQL = """
+SELECT table_name, kind, count(*) AS rows FROM (
+""" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, 'stay' AS kind FROM {t} "
+    f"WHERE {ref('encounter')} <> '' AND {ref('encounter')} NOT IN (SELECT id FROM encounters) "
+    f"UNION ALL SELECT '{t}', 'patient' FROM {t} "
+    f"WHERE {ref('subject')} <> '' AND {ref('subject')} NOT IN (SELECT id FROM patients)"
+    for t in ("chartevents", "labevents", "outputevents")
+) + f""" UNION ALL SELECT 'encounters', 'patient' FROM encounters
+WHERE {ref('subject')} <> '' AND {ref('subject')} NOT IN (SELECT id FROM patients)
+) GROUP BY 1, 2"""
+
+DUPLICATE_ROW_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS total_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,
+       (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows,
+       (SELECT count(DISTINCT id) FROM {t}) AS distinct_ids,
+       (SELECT count(*) FROM (SELECT id FROM (SELECT DISTINCT * FROM {t}) WHERE id IS NOT NULL
+                              GROUP BY id HAVING count(*) >= 2)) AS conflicting_ids"""
+    for t in ("conditions", "chartevents", "labevents", "outputevents", "medications")
+)
+
+LATEST_LAB_RESULTS_SQL = f"""
+SELECT id, status, subject, encounter, effectiveDateTime, issued, code, valueQuantity, valueString, specimen
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {ts('issued')} DESC NULLS LAST,
+                                   (status = 'amended') DESC NULLS LAST, valueQuantity DESC NULLS LAST,
+                                   status DESC NULLS LAST, subject DESC NULLS LAST, encounter DESC NULLS LAST,
+                                   effectiveDateTime DESC NULLS LAST, code DESC NULLS LAST,
+                                   valueString DESC NULLS LAST, specimen DESC NULLS LAST) AS rn
+      FROM (SELECT DISTINCT * FROM labevents))
+WHERE rn = 1"""
+
+LAB_WINDOW_COVERAGE_SQL = with_ctes(S.STAYS_CTES + [S.LAB, S.CREAT_LABS], f"""
+SELECT covering, count(*) AS labs FROM (
+  SELECT l.rid, CAST(count(s.stay_id) AS INTEGER) AS covering
+  FROM (SELECT *, row_number() OVER () AS rid FROM creat_labs) l
+  LEFT JOIN stays s ON l.patient_id = s.patient_id
+    AND l.charttime >= s.intime - {interval(C.STAY_LOOKBACK)} AND l.charttime <= s.outtime
+  GROUP BY l.rid)
+GROUP BY covering""")
+
+OVERLAPPING_STAY_WINDOWS_SQL = with_ctes(S.STAYS_CTES + [("win", f"""
+SELECT patient_id, stay_id, intime, intime - {interval(C.STAY_LOOKBACK)} AS ws, outtime AS we
+FROM stays WHERE patient_id IS NOT NULL AND intime IS NOT NULL AND outtime IS NOT NULL""")], f"""
+SELECT a.patient_id, a.stay_id AS stay_a, b.stay_id AS stay_b,
+       (epoch_us(least(a.we, b.we)) - epoch_us(greatest(a.ws, b.ws))) / {HOUR_US}.0 AS overlap_hours
+FROM win a JOIN win b ON a.patient_id = b.patient_id
+ AND (a.intime < b.intime OR (a.intime = b.intime AND a.stay_id < b.stay_id))
+ AND a.ws <= b.we AND b.ws <= a.we""")
+
+LATE_ARRIVAL_MONITOR_SQL = "SELECT table_name, delay_band, count(*) AS rows FROM (" + " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name,
+  CASE WHEN d IS NULL THEN 'unknown' WHEN d < 0 THEN 'negative' WHEN d < {HOUR_US} THEN '<1h'
+       WHEN d < {24 * HOUR_US} THEN '1-24h' WHEN d < {7 * 24 * HOUR_US} THEN '1-7d' ELSE '>=7d' END AS delay_band
+FROM (SELECT epoch_us({ts('issued')}) - epoch_us({ts('effectiveDateTime')}) AS d FROM {t})"""
+    for t in ("chartevents", "labevents", "outputevents")
+) + ") GROUP BY 1, 2"
+
+
+def _ref_problem(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL THEN 'null' WHEN {ref(c)} = '' THEN 'empty_reference' END"
+
+
+def _time_problem(text: str) -> str:
+    return f"CASE WHEN {text} IS NULL THEN 'null' WHEN {ts(text)} IS NULL THEN 'bad_time' END"
+
+
+_AUDIT_PARTS = [
+    ("encounters", "subject", _ref_problem("subject")),
+    ("encounters", "period.start", _time_problem(quoted("period", "start"))),
+    ("encounters", "period.end", _time_problem(quoted("period", "end"))),
+]
+for _t in ("chartevents", "labevents", "outputevents"):
+    _AUDIT_PARTS += [
+        (_t, "subject", _ref_problem("subject")),
+        (_t, "encounter", _ref_problem("encounter")),
+        (_t, "effectiveDateTime", _time_problem("effectiveDateTime")),
+        (_t, "valueQuantity",
+         f"CASE WHEN valueQuantity IS NULL THEN 'null' WHEN {qty('valueQuantity')} IS NULL THEN 'no_value' END"),
+    ]
+
+BRONZE_PARSE_AUDIT_SQL = "SELECT table_name, field, problem, count(*) AS rows FROM (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{f}' AS field, {expr} AS problem FROM {t}" for t, f, expr in _AUDIT_PARTS
+) + ") WHERE problem IS NOT NULL GROUP BY 1, 2, 3"
+
+ICD_CODE_FREQUENCIES_SQL = with_ctes(S.COMORB_CTES, """
+SELECT icd_system, icd_code, count(*) AS rows, count(DISTINCT patient_id) AS patients
+FROM cf GROUP BY 1, 2""")
+
+COMORBIDITY_PREVALENCE_SQL = with_ctes(S.COMORB_CTES, " UNION ALL ".join(
+    f"SELECT '{f}' AS flag, count(*) AS patients, count(CASE WHEN {f} = 1 THEN 1 END) AS with_flag, "
+    f"count(CASE WHEN {f} = 1 THEN 1 END) / count(*) AS prevalence FROM comorb"
+    for f in C.HISTORY_FLAGS
+))
+
+ICU_HOURLY_CENSUS_SQL = with_ctes(S.STAYS_CTES + [("closed", """
+SELECT * FROM stays WHERE intime IS NOT NULL AND outtime IS NOT NULL""")], """
+SELECT h.hour, count(*) AS census,
+       (SELECT count(*) FROM closed a WHERE a.intime >= h.hour AND a.intime < h.hour + INTERVAL 1 HOUR) AS admissions
+FROM (SELECT unnest(generate_series((SELECT date_trunc('hour', min(intime)) FROM closed),
+                                    (SELECT date_trunc('hour', max(outtime)) FROM closed),
+                                    INTERVAL 1 HOUR)) AS hour) h
+JOIN closed c ON c.intime < h.hour + INTERVAL 1 HOUR AND c.outtime >= h.hour
+GROUP BY h.hour""")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import cohort, kidney
+from ..operators import approx, cohort, features, kidney, models, outcomes, quality
 from ..operators.flatten import (
     conditions_flatten,
     encounters_flatten,
@@ -106,3 +106,179 @@ def silver_vitals_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_comorbidities_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored_silver_table(spark, source_dir, "silver_comorbidities")
+
+
+# ---------------------------------------------------------------------------
+# Outcomes and features built on the stored silver tables.
+# ---------------------------------------------------------------------------
+
+def _summary(b: SilverBuilder) -> DataFrame:
+    return outcomes.stay_aki_summary(b.get("silver_stays"), b.get("silver_kdigo_labels"))
+
+
+def stay_aki_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _summary(silver(spark, source_dir))
+
+
+def aki_incidence_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = silver(spark, source_dir)
+    return outcomes.aki_incidence_by_month(b.get("silver_stays"), _summary(b))
+
+
+def aki_incidence_by_comorbidity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = silver(spark, source_dir)
+    return outcomes.aki_incidence_by_comorbidity(
+        b.get("silver_stays"), b.get("silver_comorbidities"), _summary(b)
+    )
+
+
+def aki_incidence_by_age_gender_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = silver(spark, source_dir)
+    return outcomes.aki_incidence_by_age_gender(b.get("silver_stays"), _summary(b))
+
+
+def feature_table(b: SilverBuilder) -> DataFrame:
+    return features.stay_feature_table(
+        b.get("silver_stays"), b.get("silver_comorbidities"), b.get("silver_aki_baselines"),
+        b.get("silver_vitals"), _summary(b),
+    )
+
+
+def stay_feature_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feature_table(silver(spark, source_dir))
+
+
+def vitals_hourly_pivot_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features.vitals_hourly_pivot(silver(spark, source_dir).get("silver_vitals"))
+
+
+def labels_with_last_vitals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = silver(spark, source_dir)
+    return features.labels_with_last_vitals(b.get("silver_kdigo_labels"), b.get("silver_vitals"))
+
+
+def urine_hourly_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = silver(spark, source_dir, store=False)
+    return features.urine_hourly_rate(b.get("silver_urine_output"), b.get("silver_stays"))
+
+
+def creatinine_daily_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = silver(spark, source_dir)
+    return features.creatinine_daily_stats(b.get("silver_creatinine"), b.get("silver_stays"))
+
+
+def aki_episodes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outcomes.aki_episodes(silver(spark, source_dir).get("silver_kdigo_labels"))
+
+
+def creatinine_trend_slope_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = silver(spark, source_dir)
+    return features.creatinine_trend_slope(b.get("silver_creatinine"), b.get("silver_stays"))
+
+
+def vitals_hourly_grid_ffill_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = silver(spark, source_dir)
+    return features.vitals_hourly_grid_ffill(b.get("silver_vitals"), b.get("silver_stays"))
+
+
+def icu_episode_merge_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.icu_episode_merge(silver(spark, source_dir, store=False).get("silver_stays"))
+
+
+def aki_daily_state_transitions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = silver(spark, source_dir)
+    return outcomes.aki_daily_state_transitions(b.get("silver_kdigo_labels"), b.get("silver_stays"))
+
+
+def kaplan_meier_aki_onset_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = silver(spark, source_dir)
+    return outcomes.kaplan_meier_aki_onset(b.get("silver_stays"), _summary(b))
+
+
+def icu_hourly_census_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.icu_hourly_census(silver(spark, source_dir, store=False).get("silver_stays"))
+
+
+def overlapping_stay_windows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.overlapping_stay_windows(silver(spark, source_dir, store=False).get("silver_stays"))
+
+
+def lab_window_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    stays = silver(spark, source_dir, store=False).get("silver_stays")
+    return quality.lab_window_coverage(raw["labevents"], stays)
+
+
+def comorbidity_prevalence_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.comorbidity_prevalence(silver(spark, source_dir, store=False).get("silver_comorbidities"))
+
+
+def icd_code_frequencies_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.icd_code_frequencies(conditions_flatten(RawTables(spark, source_dir)["conditions"]))
+
+
+def _events(raw: RawTables) -> dict[str, DataFrame]:
+    return {t: raw[t] for t in ("chartevents", "labevents", "outputevents")}
+
+
+def orphan_references_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return quality.orphan_references(raw["encounters"], raw["patients"], _events(raw))
+
+
+def duplicate_row_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return quality.duplicate_row_report(
+        {t: raw[t] for t in ("conditions", "chartevents", "labevents", "outputevents", "medications")}
+    )
+
+
+def latest_lab_results_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.latest_lab_results(RawTables(spark, source_dir)["labevents"])
+
+
+def late_arrival_monitor_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_arrival_monitor(_events(RawTables(spark, source_dir)))
+
+
+def bronze_parse_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return quality.bronze_parse_audit(raw["encounters"], _events(raw))
+
+
+def approx_distinct_patients_per_item_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return approx.approx_distinct_patients_per_item({t: raw[t] for t in ("chartevents", "labevents")})
+
+
+def approx_lab_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_lab_quantiles(events_flatten(RawTables(spark, source_dir)["labevents"]))
+
+
+def approx_top_chart_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.top_chart_items(RawTables(spark, source_dir)["chartevents"])
+
+
+def approx_creatinine_median_per_stay_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_creatinine_median_per_stay(silver(spark, source_dir).get("silver_creatinine"))
+
+
+def approx_daily_active_stays_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_daily_active_stays(RawTables(spark, source_dir)["chartevents"])
+
+
+def stay_sample_by_unit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.stay_sample_by_unit(RawTables(spark, source_dir)["encounters"])
+
+
+def aki_risk_logistic_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = silver(spark, source_dir)
+    lake = b.lake
+    feats = lake.replace("stay_feature_table", feature_table(b))
+    return models.aki_risk_logistic(feats)
+
+
+def stay_phenotype_kmeans_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = silver(spark, source_dir)
+    feats = b.lake.replace("stay_feature_table", feature_table(b))
+    return models.stay_phenotype_kmeans(feats)
