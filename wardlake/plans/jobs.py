@@ -19,7 +19,8 @@ from ..operators.flatten import (
 )
 from ..sources.lakehouse import Lakehouse
 from ..sources.raw import RawTables
-from .silver import SilverBuilder, bronze_from_raw
+from . import bronze, refresh
+from .silver import SilverBuilder, bronze_from_raw, silver_build
 
 
 def silver(spark: SparkSession, source_dir: str, store: bool = True) -> SilverBuilder:
@@ -282,3 +283,43 @@ def stay_phenotype_kmeans_job(spark: SparkSession, source_dir: str) -> DataFrame
     b = silver(spark, source_dir)
     feats = b.lake.replace("stay_feature_table", feature_table(b))
     return models.stay_phenotype_kmeans(feats)
+
+
+# ---------------------------------------------------------------------------
+# Bronze ingest, review export and end-to-end refresh.
+# ---------------------------------------------------------------------------
+
+
+def bronze_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = Lakehouse.create(spark)
+    return bronze.bronze_ingest(spark, bronze.source_manifest(source_dir), lake)
+
+
+def bronze_row_counts_job(spark: SparkSession, source_dir: str, prefix: str = "bronze_") -> DataFrame:
+    lake = Lakehouse.create(spark)
+    bronze.bronze_ingest(spark, bronze.source_manifest(source_dir), lake)
+    return lake.row_counts(prefix)
+
+
+def bronze_review_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = Lakehouse.create(spark)
+    bronze.bronze_ingest(spark, bronze.source_manifest(source_dir), lake)
+    return bronze.bronze_review_export(lake, lake.path("review_export"))
+
+
+def silver_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = Lakehouse.create(spark)
+    bronze.bronze_ingest(spark, bronze.source_manifest(source_dir), lake)
+    return silver_build(lake)
+
+
+def full_refresh_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = Lakehouse.create(spark)
+    result = refresh.full_refresh(spark, bronze.source_manifest(source_dir), lake)
+    return result.counts
+
+
+def kdigo_labels_partitioned_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = silver(spark, source_dir)
+    labels = b.get("silver_kdigo_labels")
+    return refresh.kdigo_labels_partitioned_export(labels, b.lake.path("exports", "kdigo_labels_by_month"))

@@ -1,0 +1,44 @@
+"""Reference SQL (DuckDB) for the bronze, refresh and export jobs: the row counts they
+report, computed straight from the raw tables."""
+
+from __future__ import annotations
+
+from ..functions import codes as C
+from ..functions.sqltext import with_ctes
+from ..operators import silver_sql as S
+
+BRONZE_COUNTS = " UNION ALL ".join(
+    f"SELECT '{bronze}' AS table_name, count(*) AS row_count FROM {stem}"
+    for bronze, stem in C.BRONZE_MANIFEST.items()
+)
+
+BRONZE_INGEST_SQL = BRONZE_COUNTS
+BRONZE_ROW_COUNTS_SQL = BRONZE_COUNTS
+BRONZE_REVIEW_EXPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{bronze}' AS table_name, count(*) AS rows_written FROM {stem}"
+    for bronze, stem in C.BRONZE_MANIFEST.items()
+)
+
+_SILVER_CTES = S.LABEL_CTES + S.VITALS_CTES + S.COMORB_CTES
+_SILVER_SOURCES = {
+    "silver_stays": "stays",
+    "silver_creatinine": "creatinine",
+    "silver_urine_output": "urine",
+    "silver_aki_baselines": "baselines",
+    "silver_kdigo_labels": "labels",
+    "silver_vitals": "vitals",
+    "silver_comorbidities": "comorb",
+}
+SILVER_COUNTS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {cte}" for t, cte in _SILVER_SOURCES.items()
+)
+SILVER_BUILD_SQL = with_ctes(_SILVER_CTES, SILVER_COUNTS)
+FULL_REFRESH_RUN_SQL = with_ctes(
+    _SILVER_CTES,
+    "SELECT 'bronze' AS layer, * FROM (" + BRONZE_COUNTS + ") UNION ALL "
+    "SELECT 'silver' AS layer, * FROM (" + SILVER_COUNTS + ")",
+)
+KDIGO_LABELS_PARTITIONED_EXPORT_SQL = with_ctes(S.LABEL_CTES, """
+SELECT CAST(date_trunc('month', charttime) AS DATE) AS label_month, count(*) AS rows,
+       count(CASE WHEN is_aki THEN 1 END) AS aki_rows
+FROM labels GROUP BY 1""")

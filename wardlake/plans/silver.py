@@ -113,6 +113,10 @@ class SilverBuilder:
             self.built[name] = df
         return self.built[name]
 
+    def build_order(self, targets=C.SILVER_TABLES) -> list[str]:
+        """The tables to build for ``targets``, dependencies first."""
+        return closure(targets)
+
     def build(self, targets=C.SILVER_TABLES) -> dict[str, DataFrame]:
         """Build (and store) the targets with their dependencies, in dependency order."""
         self.check(targets)
