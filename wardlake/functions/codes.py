@@ -84,3 +84,7 @@ SILVER_TABLES = (
     "silver_vitals",
     "silver_comorbidities",
 )
+
+# Hash buckets of stay ids for incrementally maintained tables: a batch rewrites only the
+# buckets of the stays it touches. Size it so one bucket holds a few hundred MB.
+KDIGO_BUCKETS = 64

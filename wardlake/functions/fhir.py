@@ -12,13 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A time text: local date-time, then an optional zone offset (Z, +hh:mm, -hhmm).
-_TIME_PARTS = (
-    r"^\s*(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)"
-    r"\s*(Z|[+-]\d{2}:?\d{2})?\s*$"
-)
-_OFFSET_PARTS = r"^([+-])(\d{2}):?(\d{2})$"
-
 # Field patterns inside the nested text.
 QUANTITY_VALUE = r"'value':\s*([+-]?[0-9.]+(?:[eE][+-]?[0-9]+)?)"
 SYSTEM_TEXT = r"'system':\s*'([^']+)'"
@@ -42,8 +35,12 @@ def reference_id(c: Column | str) -> Column:
     piece: no '/' gives '', NULL stays NULL, and a key written after the reference stays
     in the id. This is the rule the curated tables are keyed by.
     """
-    cleaned = F.translate(_col(c), "'}", "")
-    return F.split_part(cleaned, F.lit("/"), F.lit(2))
+    c = _col(c)
+    # Quotes and braces are never '/', so deleting them from the second piece alone gives
+    # the same id as deleting them first; substring_index avoids building a split array.
+    piece = F.substring_index(F.substring_index(c, "/", 2), "/", -1)
+    cleaned = F.replace(F.replace(piece, F.lit("'"), F.lit("")), F.lit("}"), F.lit(""))
+    return F.when(F.instr(c, "/") == 0, F.lit("")).otherwise(cleaned)
 
 
 def quoted_after(c: Column | str, key: str) -> Column:
@@ -51,29 +48,45 @@ def quoted_after(c: Column | str, key: str) -> Column:
     return _extract_or_null(_col(c), rf"'{key}':\s*'([^']+)'")
 
 
+def _sign_at(c: Column, k: int) -> Column:
+    """True when the k-th character from the end is '+' or '-'."""
+    return F.substring(c, -k, 1).isin("+", "-")
+
+
 def parse_time(c: Column | str) -> Column:
     """Read a time text as a zone-free timestamp in UTC wall time.
 
-    A trailing offset (``Z``, ``+00:00``, ``-05:00``) is applied, so
+    A trailing offset (``Z``, ``+00:00``, ``-05:00`` or ``-0500``) is applied, so
     ``2150-03-01T10:00:00-05:00`` gives ``2150-03-01 15:00:00``; text without an offset is
     taken as written and fractional seconds are kept. Invalid text gives NULL. The result
     does not depend on the session time zone.
+
+    The offset is found by position after the seconds field rather than by a regular
+    expression, as this runs on every event row.
     """
-    c = _col(c)
-    local = F.regexp_extract(c, _TIME_PARTS, 1)
-    offset = F.regexp_extract(c, _TIME_PARTS, 2)
-    text = F.when(local == "", c).otherwise(local)
-    ts = text.try_cast("timestamp_ntz")
-    sign = F.when(F.regexp_extract(offset, _OFFSET_PARTS, 1) == "-", F.lit(-1)).otherwise(1)
-    minutes = (
-        F.regexp_extract(offset, _OFFSET_PARTS, 2).try_cast("int") * 60
-        + F.regexp_extract(offset, _OFFSET_PARTS, 3).try_cast("int")
+    raw = _col(c)
+    c = F.trim(raw)
+    n = F.length(c)
+    timed = n >= 19
+    colon_off = timed & _sign_at(c, 6) & (F.substring(c, -3, 1) == ":")
+    compact_off = (
+        timed & ~colon_off & _sign_at(c, 5) & F.substring(c, -4, 4).try_cast("int").isNotNull()
     )
-    shift = F.coalesce(sign * minutes, F.lit(0))
+    zulu = timed & c.endswith("Z")
+    cut = F.when(colon_off, 6).when(compact_off, 5).when(zulu, 1).otherwise(0)
+    local = F.when(cut == 0, c).otherwise(F.substring(c, F.lit(1), n - cut))
+    ts = local.try_cast("timestamp_ntz")
+    off = F.substring(c, -cut, cut)
+    hh = F.substring(off, 2, 2).try_cast("int")
+    mm = F.when(colon_off, F.substring(off, 5, 2)).otherwise(F.substring(off, 4, 2)).try_cast("int")
+    sign = F.when(F.substring(off, 1, 1) == "-", -1).otherwise(1)
+    shift = F.when(colon_off | compact_off, sign * (hh * 60 + mm)).otherwise(0)
     # Local time minus its offset is UTC: 10:00-05:00 is 15:00 UTC. Interval arithmetic
     # on timestamp_ntz is zone-free, unlike timestamp_add/timestamp_diff, which follow
     # the session zone across daylight-saving changes.
-    return ts - F.make_dt_interval(F.lit(0), F.lit(0), shift, F.lit(0))
+    parsed = ts - F.make_dt_interval(F.lit(0), F.lit(0), F.coalesce(shift, F.lit(0)), F.lit(0))
+    # Fast path: the common 19-character form has no offset to look for.
+    return F.when(F.length(raw) == 19, raw.try_cast("timestamp_ntz")).otherwise(parsed)
 
 
 def quantity_value(c: Column | str) -> Column:

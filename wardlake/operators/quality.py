@@ -233,13 +233,15 @@ def bronze_parse_audit(encounters: DataFrame, events: dict[str, DataFrame]) -> D
     problems = ("null", "empty_reference", "bad_time", "no_value")
     parts = []
     for table, (df, fields) in checks.items():
+        # Classify each value once, then count every (field, problem) in one aggregate.
+        classified = df.select(*[problem.alias(f"f{i}") for i, (_, problem) in enumerate(fields)])
         aggs, labels = [], []
-        for field, problem in fields:
+        for i, (field, _) in enumerate(fields):
             for p in problems:
                 alias = f"c{len(aggs)}"
-                aggs.append(F.count_if(problem == p).alias(alias))
+                aggs.append(F.count_if(F.col(f"f{i}") == p).alias(alias))
                 labels.append((alias, field, p))
-        row = df.agg(*aggs)
+        row = classified.agg(*aggs)
         stack = ", ".join(f"'{f}', '{p}', {a}" for a, f, p in labels)
         parts.append(
             row.selectExpr(f"stack({len(labels)}, {stack}) AS (field, problem, rows)")
