@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.fhir import interval_sql
@@ -134,3 +134,41 @@ def rolling_range(
     exprs = over([partition, _CHUNK])
     out = split.select("*", *[c.alias(n) for n, c in exprs.items()])
     return out.where(~F.col(_HALO)).drop(_CHUNK, _HALO)
+
+
+def sessionize(df: DataFrame, key: str, time: str, gap: timedelta, weight: str | None = None) -> DataFrame:
+    """Group each key's times into sessions: consecutive distinct times less than ``gap``
+    apart share a session; a gap of exactly ``gap`` or more starts a new one.
+
+    Returns key, session_start (first time), session_last (last time) and readings (rows,
+    or the sum of ``weight``). Done in two passes so no key is ordered whole in one task:
+    sessions are first cut within each (key, day), then the day pieces of a key (a few per
+    day) are joined where the gap between neighbours is below ``gap``.
+    """
+    g = F.expr(interval_sql(gap))
+    rows = df.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
+        F.col(key).alias("__k"),
+        F.col(time).alias("__t"),
+        (F.col(weight) if weight else F.lit(1)).cast("bigint").alias("__n"),
+    )
+    rows = rows.withColumn("__day", _day(F.col("__t")))
+    w1 = Window.partitionBy("__k", "__day").orderBy("__t")
+    prev = F.lag("__t").over(w1)
+    cut1 = F.when(prev.isNull() | (F.col("__t") >= prev + g), 1).otherwise(0)
+    run1 = rows.withColumn("__cut", cut1).withColumn(
+        "__run", F.sum("__cut").over(w1.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    pieces = run1.groupBy("__k", "__day", "__run").agg(
+        F.min("__t").alias("__s"), F.max("__t").alias("__l"), F.sum("__n").alias("__n")
+    )
+    w2 = Window.partitionBy("__k").orderBy("__s")
+    prev_last = F.lag("__l").over(w2)
+    cut2 = F.when(prev_last.isNull() | (F.col("__s") >= prev_last + g), 1).otherwise(0)
+    run2 = pieces.withColumn("__cut", cut2).withColumn(
+        "__run", F.sum("__cut").over(w2.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return run2.groupBy("__k", "__run").agg(
+        F.min("__s").alias("session_start"),
+        F.max("__l").alias("session_last"),
+        F.sum("__n").alias("readings"),
+    ).select(F.col("__k").alias(key), "session_start", "session_last", "readings")

@@ -90,6 +90,20 @@ def creatinine_spike(creatinine: DataFrame, window: timedelta = C.SPIKE_WINDOW,
     )
 
 
+def creatinine_rises(creatinine: DataFrame, window: timedelta = C.SPIKE_WINDOW,
+                     rise: float = C.SPIKE_RISE) -> DataFrame:
+    """Each creatinine row with ``rise`` = value - minimum of the last ``window`` and the
+    spike criterion ``rise >= threshold``."""
+    rolled = rolling_range(
+        creatinine, "stay_id", "charttime", {"__m": ("min", "valuenum", window)}, chunk=window
+    )
+    r = F.col("valuenum") - F.col("__m")
+    return rolled.select(
+        "stay_id", "charttime", "valuenum", r.alias("rise"),
+        (r >= F.lit(float(rise))).alias("criteria_absolute_spike"),
+    )
+
+
 def creatinine_ratio(creatinine: DataFrame, window: timedelta = C.RATIO_WINDOW,
                      ratio: float = C.RATIO_FACTOR) -> DataFrame:
     """stay_id, charttime, valuenum and criteria_relative_rolling per creatinine row."""
