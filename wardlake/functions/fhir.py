@@ -48,9 +48,8 @@ def quoted_after(c: Column | str, key: str) -> Column:
     return _extract_or_null(_col(c), rf"'{key}':\s*'([^']+)'")
 
 
-def _sign_at(c: Column, k: int) -> Column:
-    """True when the k-th character from the end is '+' or '-'."""
-    return F.substring(c, -k, 1).isin("+", "-")
+# A zone offset written right after the seconds (or their fraction): Z, +hh:mm, -hhmm.
+_OFFSET = r"(?<=:\d\d|:\d\d\.\d{1,9})\s*(Z|([+-])(\d\d):?(\d\d))\s*$"
 
 
 def parse_time(c: Column | str) -> Column:
@@ -61,32 +60,23 @@ def parse_time(c: Column | str) -> Column:
     taken as written and fractional seconds are kept. Invalid text gives NULL. The result
     does not depend on the session time zone.
 
-    The offset is found by position after the seconds field rather than by a regular
-    expression, as this runs on every event row.
+    The plain 19-character form is cast directly; only other texts pay for the offset
+    regular expression. Apply it to a column, not to a nested expression, so the whole
+    projection stays inside generated code.
     """
-    raw = _col(c)
-    c = F.trim(raw)
-    n = F.length(c)
-    timed = n >= 19
-    colon_off = timed & _sign_at(c, 6) & (F.substring(c, -3, 1) == ":")
-    compact_off = (
-        timed & ~colon_off & _sign_at(c, 5) & F.substring(c, -4, 4).try_cast("int").isNotNull()
+    c = _col(c)
+    local = F.regexp_replace(c, _OFFSET, "").try_cast("timestamp_ntz")
+    sign = F.when(F.regexp_extract(c, _OFFSET, 2) == "-", -1).otherwise(1)
+    minutes = (
+        F.regexp_extract(c, _OFFSET, 3).try_cast("int") * 60
+        + F.regexp_extract(c, _OFFSET, 4).try_cast("int")
     )
-    zulu = timed & c.endswith("Z")
-    cut = F.when(colon_off, 6).when(compact_off, 5).when(zulu, 1).otherwise(0)
-    local = F.when(cut == 0, c).otherwise(F.substring(c, F.lit(1), n - cut))
-    ts = local.try_cast("timestamp_ntz")
-    off = F.substring(c, -cut, cut)
-    hh = F.substring(off, 2, 2).try_cast("int")
-    mm = F.when(colon_off, F.substring(off, 5, 2)).otherwise(F.substring(off, 4, 2)).try_cast("int")
-    sign = F.when(F.substring(off, 1, 1) == "-", -1).otherwise(1)
-    shift = F.when(colon_off | compact_off, sign * (hh * 60 + mm)).otherwise(0)
+    shift = F.coalesce(sign * minutes, F.lit(0))
     # Local time minus its offset is UTC: 10:00-05:00 is 15:00 UTC. Interval arithmetic
     # on timestamp_ntz is zone-free, unlike timestamp_add/timestamp_diff, which follow
     # the session zone across daylight-saving changes.
-    parsed = ts - F.make_dt_interval(F.lit(0), F.lit(0), F.coalesce(shift, F.lit(0)), F.lit(0))
-    # Fast path: the common 19-character form has no offset to look for.
-    return F.when(F.length(raw) == 19, raw.try_cast("timestamp_ntz")).otherwise(parsed)
+    parsed = local - F.make_dt_interval(F.lit(0), F.lit(0), shift, F.lit(0))
+    return F.when(F.length(c) == 19, c.try_cast("timestamp_ntz")).otherwise(parsed)
 
 
 def quantity_value(c: Column | str) -> Column:

@@ -36,11 +36,19 @@ def patients_flatten(patients: DataFrame) -> DataFrame:
 
 def encounters_flatten(encounters: DataFrame) -> DataFrame:
     """stay_id, patient_id, intime and outtime; an open stay keeps a NULL outtime."""
-    return encounters.select(
+    # Extract the bound texts first and parse the columns, so the parse is not nested
+    # inside the extraction (which would push the projection out of generated code).
+    texts = encounters.select(
         F.col("id").cast("string").alias("stay_id"),
         reference_id("subject").alias("patient_id"),
-        parse_time(quoted_after("period", "start")).alias("intime"),
-        parse_time(quoted_after("period", "end")).alias("outtime"),
+        quoted_after("period", "start").alias("__start"),
+        quoted_after("period", "end").alias("__end"),
+    )
+    return texts.select(
+        "stay_id",
+        "patient_id",
+        parse_time("__start").alias("intime"),
+        parse_time("__end").alias("outtime"),
     )
 
 

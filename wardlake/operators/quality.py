@@ -215,11 +215,16 @@ def bronze_parse_audit(encounters: DataFrame, events: dict[str, DataFrame]) -> D
     Each table is scanned once: every problem count is a conditional count in one global
     aggregate, and the single result row is unpivoted into (field, problem, rows).
     """
+    periods = encounters.select(
+        "subject",
+        quoted_after("period", "start").alias("__start"),
+        quoted_after("period", "end").alias("__end"),
+    )
     checks = {
-        "encounters": (encounters, [
+        "encounters": (periods, [
             ("subject", _reference_problem("subject")),
-            ("period.start", _time_problem(quoted_after("period", "start"))),
-            ("period.end", _time_problem(quoted_after("period", "end"))),
+            ("period.start", _time_problem(F.col("__start"))),
+            ("period.end", _time_problem(F.col("__end"))),
         ]),
     }
     for name, df in events.items():
