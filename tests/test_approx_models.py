@@ -154,3 +154,22 @@ def test_kmeans_matches_bruteforce(spark, sf01):
             if (assign == k).any():
                 centres[k] = z[assign == k].mean(axis=0)
     assert got == {ids[i]: int(assign[i]) for i in range(len(ids))}
+
+
+def test_onset_forecast_covers_test_hours(spark, sf01):
+    pred = jobs.aki_onset_forecast_job(spark, sf01)
+    rows = pred.collect()
+    keys = [(r.stay_id, r.hour) for r in rows]
+    assert len(keys) == len(set(keys)) and keys
+    assert all(r.stay_id[0] in "cdef" and 0.0 <= r.p_aki_24h <= 1.0 for r in rows)
+    stays = {r.stay_id: r for r in jobs.silver_stays_job(spark, sf01).collect()}
+    expected = 0
+    for sid, s in stays.items():
+        if sid[0] in "cdef" and s.intime is not None and s.outtime is not None:
+            h0 = s.intime.replace(minute=0, second=0, microsecond=0)
+            h1 = s.outtime.replace(minute=0, second=0, microsecond=0)
+            if h1 >= h0:
+                expected += int((h1 - h0).total_seconds() // 3600) + 1
+    assert len(rows) == expected
+    auc = _auc([r.aki_next_24h for r in rows], [r.p_aki_24h for r in rows])
+    assert auc is None or auc >= 0.5

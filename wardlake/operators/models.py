@@ -6,7 +6,7 @@ vector, k centres) ever reach the driver, never rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import codes as C
@@ -27,48 +27,67 @@ def is_test_stay(col="stay_id"):
     return cond
 
 
-def aki_risk_logistic(features: DataFrame, reg: float = 0.05, max_iter: int = 200) -> DataFrame:
-    """Fit a logistic regression of any_aki on admission-day features; score test stays.
-
-    Stays whose id starts with c, d, e or f are held out; the model is fitted on the rest.
-    A NULL numeric feature is replaced by its training mean and flagged by an indicator;
-    gender is one-hot encoded with NULL as a level of its own.
+def fit_logistic(
+    df: DataFrame,
+    numeric: list[str],
+    label: str,
+    keys: list[str],
+    categorical: str | None = None,
+    reg: float = 0.05,
+    max_iter: int = 200,
+) -> DataFrame:
+    """Fit a logistic regression on the rows that are not test rows and score the test rows.
+
+    ``df`` carries ``is_test``. A NULL numeric feature is replaced by its training mean and
+    flagged by an indicator; ``categorical`` is one-hot encoded with NULL as its own level.
+    Returns ``keys``, the label as a boolean and ``p`` = the predicted probability.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    df = features.select(
-        "stay_id",
-        F.col("any_aki").cast("double").alias("label"),
-        F.coalesce(F.col("gender"), F.lit("<null>")).alias("gender_level"),
-        *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],
-        *[F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in NUMERIC_FEATURES],
-        is_test_stay().alias("is_test"),
-    )
-    train = df.where(~F.col("is_test"))
-    test = df.where(F.col("is_test"))
-    imputed = [f"{c}_imp" for c in NUMERIC_FEATURES]
-    pipe = Pipeline(stages=[
-        Imputer(inputCols=list(NUMERIC_FEATURES), outputCols=imputed, strategy="mean"),
-        StringIndexer(inputCol="gender_level", outputCol="gender_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["gender_idx"], outputCols=["gender_vec"], handleInvalid="keep"),
-        VectorAssembler(
-            inputCols=[*imputed, *[f"{c}_missing" for c in NUMERIC_FEATURES], "gender_vec"],
-            outputCol="raw_features",
-        ),
+    cols = [
+        *keys,
+        F.col(label).cast("double").alias("label"),
+        *[F.col(c).cast("double").alias(c) for c in numeric],
+        *[F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in numeric],
+        "is_test",
+    ]
+    if categorical:
+        cols.append(F.coalesce(F.col(categorical).cast("string"), F.lit("<null>")).alias("cat_level"))
+    data = df.select(*cols)
+    imputed = [f"{c}_imp" for c in numeric]
+    stages = [Imputer(inputCols=list(numeric), outputCols=imputed, strategy="mean")]
+    inputs = [*imputed, *[f"{c}_missing" for c in numeric]]
+    if categorical:
+        stages += [
+            StringIndexer(inputCol="cat_level", outputCol="cat_idx", handleInvalid="keep"),
+            OneHotEncoder(inputCols=["cat_idx"], outputCols=["cat_vec"], handleInvalid="keep"),
+        ]
+        inputs.append("cat_vec")
+    stages += [
+        VectorAssembler(inputCols=inputs, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
                            elasticNetParam=0.0, maxIter=max_iter),
-    ])
-    model = pipe.fit(train)
-    scored = model.transform(test)
-    return scored.select(
-        "stay_id",
-        (F.col("label") > 0.5).alias("any_aki"),
-        vector_to_array("probability")[1].alias("p_aki"),
-    )
+    ]
+    model = Pipeline(stages=stages).fit(data.where(~F.col("is_test")))
+    scored = model.transform(data.where(F.col("is_test")))
+    return scored.select(*keys, (F.col("label") > 0.5).alias(label),
+                         vector_to_array("probability")[1].alias("p"))
+
+
+def aki_risk_logistic(features: DataFrame, reg: float = 0.05, max_iter: int = 200) -> DataFrame:
+    """Fit a logistic regression of any_aki on admission-day features; score test stays.
+
+    Stays whose id starts with c, d, e or f are held out; the model is fitted on the rest.
+    A NULL numeric feature is replaced by its training mean and flagged by an indicator;
+    gender is one-hot encoded with NULL as a level of its own.
+    """
+    df = features.withColumn("is_test", is_test_stay())
+    out = fit_logistic(df, list(NUMERIC_FEATURES), "any_aki", ["stay_id"], "gender", reg, max_iter)
+    return out.select("stay_id", "any_aki", F.col("p").alias("p_aki"))
 
 
 def stay_phenotype_kmeans(features: DataFrame, k: int = 4, max_rounds: int = 100) -> DataFrame:
@@ -136,3 +155,63 @@ def stay_phenotype_kmeans(features: DataFrame, k: int = 4, max_rounds: int = 100
         ]
         prev, cur = cur, nxt
     return z.select("stay_id", assign(cur).cast("int").alias("cluster"))
+
+
+ONSET_FEATURES = (
+    "hours_since_admission", "age", "admission_weight", *C.HISTORY_FLAGS,
+    "heart_rate", "map", "bun", "last_scr", "urine_6h_ml_kg_h",
+)
+
+
+def aki_onset_forecast(
+    stays: DataFrame,
+    comorbidities: DataFrame,
+    vitals: DataFrame,
+    creatinine: DataFrame,
+    urine: DataFrame,
+    labels: DataFrame,
+    horizon_hours: int = 24,
+    reg: float = 0.05,
+) -> DataFrame:
+    """Hourly risk that a stay has an injury-positive reading within the next ``horizon_hours``.
+
+    One row per stay hour from the hour of admission to the hour of discharge. Features are
+    known at the hour: vitals carried forward, the latest creatinine at or before it, urine
+    of the last six hourly buckets per kg per hour, hours since admission, age, weight and
+    history flags. The target is an injury-positive label in the next ``horizon_hours``
+    hourly buckets. The model is fitted on training stays and scores held-out stays (ids
+    starting with c, d, e or f). Returns stay_id, hour, aki_next_24h and p_aki_24h.
+    """
+    from ..functions.fhir import hour_floor, micros_between
+    from .features import asof_latest, urine_hourly_rate, vitals_hourly_grid_ffill
+    from .outcomes import stay_flags
+
+    grid = vitals_hourly_grid_ffill(vitals, stays)
+    scr = creatinine.select("stay_id", "charttime", F.lit("scr").alias("kind"), "valuenum")
+    grid = asof_latest(
+        grid.withColumnRenamed("hour", "charttime"), scr, key="stay_id", time="charttime",
+        kind="kind", value="valuenum", kinds={"scr": "last_scr"},
+    ).withColumnRenamed("charttime", "hour")
+    hourly_urine = urine_hourly_rate(urine, stays).select("stay_id", "hour", "ml_per_kg_h")
+    hourly_aki = (
+        labels.where(F.col("charttime").isNotNull())
+        .groupBy("stay_id", hour_floor("charttime").alias("hour"))
+        .agg(F.max(F.col("is_aki").cast("int")).alias("aki_now"))
+    )
+    g = grid.join(hourly_urine, ["stay_id", "hour"], "left").join(hourly_aki, ["stay_id", "hour"], "left")
+    w = Window.partitionBy("stay_id").orderBy("hour")
+    g = g.select(
+        "*",
+        (F.sum(F.coalesce("ml_per_kg_h", F.lit(0.0))).over(w.rowsBetween(-5, 0)) / F.lit(6.0)).alias("urine_6h_ml_kg_h"),
+        F.coalesce(F.max("aki_now").over(w.rowsBetween(1, horizon_hours)), F.lit(0)).alias("aki_next"),
+    )
+    base = stay_flags(stays.select("stay_id", "patient_id", "intime", "age", "admission_weight"), comorbidities)
+    g = g.join(base, "stay_id", "inner").select(
+        "stay_id", "hour",
+        (micros_between(F.col("intime"), F.col("hour")).cast("double") / F.lit(3_600_000_000.0)).alias("hours_since_admission"),
+        "age", "admission_weight", *C.HISTORY_FLAGS, "heart_rate", "map", "bun", "last_scr", "urine_6h_ml_kg_h",
+        (F.col("aki_next") > 0).alias("aki_next_24h"),
+        is_test_stay().alias("is_test"),
+    )
+    out = fit_logistic(g, list(ONSET_FEATURES), "aki_next_24h", ["stay_id", "hour"], None, reg)
+    return out.select("stay_id", "hour", "aki_next_24h", F.col("p").alias("p_aki_24h"))

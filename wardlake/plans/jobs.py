@@ -323,3 +323,11 @@ def kdigo_labels_partitioned_export_job(spark: SparkSession, source_dir: str) ->
     b = silver(spark, source_dir)
     labels = b.get("silver_kdigo_labels")
     return refresh.kdigo_labels_partitioned_export(labels, b.lake.path("exports", "kdigo_labels_by_month"))
+
+
+def aki_onset_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = silver(spark, source_dir)
+    return models.aki_onset_forecast(
+        b.get("silver_stays"), b.get("silver_comorbidities"), b.get("silver_vitals"),
+        b.get("silver_creatinine"), b.get("silver_urine_output"), b.get("silver_kdigo_labels"),
+    )
