@@ -213,3 +213,29 @@ def test_sessionize_equals_simple(spark):
             prev, n = t, n + 1
         want.append((k, start, prev, n))
     assert got == sorted(want)
+
+
+def test_episodes_across_midnight_equal_bruteforce(spark):
+    from wardlake.operators.outcomes import aki_episodes
+
+    rnd = random.Random(5)
+    rows = [(f"s{rnd.randrange(3)}", T + dt.timedelta(hours=rnd.randrange(24 * 6)), rnd.random() < 0.6)
+            for _ in range(400)]
+    df = spark.createDataFrame(rows, "stay_id string, charttime timestamp_ntz, is_aki boolean")
+    got = sorted(map(tuple, aki_episodes(df).collect()))
+    want = []
+    for k in sorted({r[0] for r in rows}):
+        pos = {}
+        for s, t, a in rows:
+            if s == k:
+                pos[t] = pos.get(t, False) or a
+        run = []
+        for t in sorted(pos):
+            if pos[t]:
+                run.append(t)
+            elif run:
+                want.append((k, run[0], run[-1], len(run)))
+                run = []
+        if run:
+            want.append((k, run[0], run[-1], len(run)))
+    assert got == sorted(want)

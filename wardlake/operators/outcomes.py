@@ -111,27 +111,61 @@ def aki_incidence_by_age_gender(stays: DataFrame, summary: DataFrame) -> DataFra
 def aki_episodes(labels: DataFrame) -> DataFrame:
     """Runs of consecutive injury-positive label times per stay.
 
-    Each distinct time of a stay is positive if any label row then has is_aki. A run id
-    is the number of negative times seen so far (a gaps-and-islands count), so each
-    positive run shares one id.
+    Each distinct time of a stay is positive if any label row then has is_aki; an episode
+    is a maximal run of positive times with no negative time between them.
+
+    Runs are cut within each (stay, day), so no stay is ordered whole in one task. A run
+    between two negative times of one day is an episode by itself. Only a day's leading
+    run, its trailing run (or the whole day when it has no negative time) and a break
+    marker for days with negatives go to a second ordered pass per stay, which has at
+    most three rows per day and joins runs across midnight.
     """
     times = (
         labels.where(F.col("charttime").isNotNull())
         .groupBy("stay_id", "charttime")
         .agg(F.max("is_aki").alias("pos"))
+        .withColumn("day", F.unix_date(F.to_date("charttime")))
     )
-    w = Window.partitionBy("stay_id").orderBy("charttime").rowsBetween(Window.unboundedPreceding, 0)
-    runs = times.withColumn("run", F.sum(F.when(F.col("pos"), 0).otherwise(1)).over(w))
-    return (
-        runs.where(F.col("pos"))
+    neg = F.when(F.col("pos"), 0).otherwise(1)
+    w_day = Window.partitionBy("stay_id", "day")
+    marked = times.select(
+        "*",
+        F.sum(neg).over(w_day.orderBy("charttime").rowsBetween(Window.unboundedPreceding, 0)).alias("negs_before"),
+        F.sum(neg).over(w_day).alias("day_negs"),
+    )
+    pieces = (
+        marked.where(F.col("pos"))
+        .groupBy("stay_id", "day", "negs_before", "day_negs")
+        .agg(F.min("charttime").alias("s"), F.max("charttime").alias("e"), F.count(F.lit(1)).alias("n"))
+    )
+    interior = (F.col("negs_before") > 0) & (F.col("negs_before") < F.col("day_negs"))
+    inner_episodes = pieces.where(interior).select(
+        "stay_id", F.col("s").alias("episode_start"), F.col("e").alias("episode_end"),
+        F.col("n").alias("positive_times"),
+    )
+    edge = pieces.where(~interior).select(
+        "stay_id", "day",
+        F.when(F.col("negs_before") == 0, 0).otherwise(2).alias("slot"),
+        "s", "e", "n", F.lit(0).alias("brk"),
+    )
+    breaks = (
+        marked.where(F.col("day_negs") > 0).select("stay_id", "day").distinct()
+        .select("stay_id", "day", F.lit(1).alias("slot"), F.lit(None).cast("timestamp_ntz").alias("s"),
+                F.lit(None).cast("timestamp_ntz").alias("e"), F.lit(0).cast("bigint").alias("n"),
+                F.lit(1).alias("brk"))
+    )
+    w_stay = Window.partitionBy("stay_id").orderBy("day", "slot").rowsBetween(Window.unboundedPreceding, 0)
+    items = edge.unionByName(breaks).withColumn("run", F.sum("brk").over(w_stay))
+    joined = (
+        items.where(F.col("brk") == 0)
         .groupBy("stay_id", "run")
-        .agg(
-            F.min("charttime").alias("episode_start"),
-            F.max("charttime").alias("episode_end"),
-            F.count(F.lit(1)).alias("positive_times"),
-        )
+        .agg(F.min("s").alias("episode_start"), F.max("e").alias("episode_end"),
+             F.sum("n").alias("positive_times"))
         .select("stay_id", "episode_start", "episode_end", "positive_times")
     )
+    return inner_episodes.unionByName(joined).select(
+        "stay_id", "episode_start", "episode_end", F.col("positive_times").cast("bigint")
+    )
 
 
 def aki_daily_state_transitions(labels: DataFrame, stays: DataFrame) -> DataFrame:
@@ -161,11 +195,15 @@ def aki_daily_state_transitions(labels: DataFrame, stays: DataFrame) -> DataFram
     )
 
 
-def kaplan_meier_aki_onset(stays: DataFrame, summary: DataFrame) -> DataFrame:
+def kaplan_meier_aki_onset(stays: DataFrame, summary: DataFrame, block_hours: float = 24.0) -> DataFrame:
     """Kaplan-Meier survival of time (hours) from admission to first injury label.
 
-    Per-stay times are reduced to counts per distinct time before the running sums, so
-    the final ordered pass runs over distinct times only.
+    A stay has an event at max(0, hours_to_aki) if its first injury label is not after
+    discharge, else it is censored at its length of stay. Times are first reduced to
+    counts per distinct time. The running sums and products are then computed in two
+    levels: within blocks of ``block_hours`` of time (partitioned by block), plus the
+    totals of all earlier blocks from a one-row-per-block table. No ordered pass sees more
+    than one block or the (small) block table, however many stays there are.
     """
     s = stays.where(F.col("intime").isNotNull() & F.col("outtime").isNotNull()).select(
         "stay_id", "intime", "outtime"
@@ -179,19 +217,40 @@ def kaplan_meier_aki_onset(stays: DataFrame, summary: DataFrame) -> DataFrame:
         j.select(time.alias("t"), event.alias("event"))
         .groupBy("t")
         .agg(F.count(F.lit(1)).alias("n"), F.count_if("event").alias("events"))
+        .withColumn("block", F.floor(F.col("t") / F.lit(float(block_hours))))
     )
     # at_risk(t) = stays whose time >= t = all stays minus those with a smaller time.
-    w_all = Window.partitionBy(F.lit(1))
-    w_before = Window.partitionBy(F.lit(1)).orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
-    risk = per_time.select(
-        "t", "events",
-        (F.sum("n").over(w_all) - F.coalesce(F.sum("n").over(w_before), F.lit(0))).alias("at_risk"),
-    ).where(F.col("events") > 0)
-    w_cum = Window.partitionBy(F.lit(1)).orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    factor = F.lit(1.0) - F.col("events").cast("double") / F.col("at_risk")
-    return risk.select(
-        F.col("t").alias("t_hours"),
-        F.col("at_risk").cast("bigint").alias("at_risk"),
-        F.col("events").cast("bigint").alias("events"),
-        F.product(factor).over(w_cum).alias("survival"),
+    blocks = per_time.groupBy("block").agg(F.sum("n").alias("block_n"))
+    w_blocks = Window.orderBy("block")
+    blocks = blocks.select(
+        "block",
+        F.sum("block_n").over(Window.partitionBy(F.lit(1))).alias("total"),
+        F.coalesce(F.sum("block_n").over(w_blocks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before_block"),
+    )
+    w_in = Window.partitionBy("block").orderBy("t")
+    before_in = F.coalesce(F.sum("n").over(w_in.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    risk = (
+        per_time.select("t", "block", "n", "events", before_in.alias("before_in"))
+        .join(blocks, "block")
+        .select("t", "block", "events",
+                (F.col("total") - F.col("before_block") - F.col("before_in")).alias("at_risk"))
+        .where(F.col("events") > 0)
+        .withColumn("factor", F.lit(1.0) - F.col("events").cast("double") / F.col("at_risk"))
+    )
+    cum_in = F.product("factor").over(w_in.rowsBetween(Window.unboundedPreceding, 0))
+    block_prod = risk.groupBy("block").agg(F.product("factor").alias("bp")).select(
+        "block",
+        F.coalesce(
+            F.product("bp").over(w_blocks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0)
+        ).alias("prior"),
+    )
+    return (
+        risk.select("t", "block", "at_risk", "events", cum_in.alias("cum_in"))
+        .join(block_prod, "block")
+        .select(
+            F.col("t").alias("t_hours"),
+            F.col("at_risk").cast("bigint").alias("at_risk"),
+            F.col("events").cast("bigint").alias("events"),
+            (F.col("prior") * F.col("cum_in")).alias("survival"),
+        )
     )
