@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions import codes as C
 from ..functions.fhir import hour_floor, micros_between
+from .intervals import interval_join
 from .outcomes import day_index, stay_flags
 
 _MICROS_PER_DAY = 86_400_000_000.0
@@ -21,11 +22,14 @@ def _type_mean(vital: str):
 
 def first_day_vital_means(vitals: DataFrame, stays: DataFrame, hours: int = 24) -> DataFrame:
     """Mean heart rate, MAP and BUN per stay over ``[intime, intime + hours)``."""
-    s = stays.select(F.col("stay_id").alias("s_stay_id"), "intime")
-    j = vitals.join(s, vitals["stay_id"] == s["s_stay_id"], "inner").where(
-        (F.col("charttime") >= F.col("intime"))
-        & (F.col("charttime") < F.col("intime") + F.expr(f"INTERVAL {int(hours)} HOURS"))
-    )
+    # Interval join keyed by stay: readings meet their stay only in the day buckets of
+    # the first-day window, so a long, densely charted stay is not shuffled to one task.
+    span = F.expr(f"INTERVAL {int(hours)} HOURS")
+    windows = stays.select("stay_id", F.col("intime").alias("w_start"), (F.col("intime") + span).alias("w_end"))
+    j = interval_join(
+        vitals.select("stay_id", "charttime", "valuenum", "vital_type"), windows,
+        key="stay_id", time="charttime", start="w_start", end="w_end", how="inner", window_cols=["w_end"],
+    ).where(F.col("charttime") < F.col("w_end"))
     return j.groupBy("stay_id").agg(
         _type_mean("heart_rate").alias("hr_mean_24h"),
         _type_mean("map").alias("map_mean_24h"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions import codes as C
 from ..functions.fhir import interval_lit
-from .intervals import rolling_range
+from .intervals import interval_join, rolling_range
 
 
 def silver_aki_baselines(
@@ -35,11 +35,14 @@ def silver_aki_baselines(
     ``min(struct(charttime, valuenum))`` picks that row with a partial aggregate, so no
     stay is sorted whole in one task.
     """
-    s = stays.select(F.col("stay_id").alias("s_stay_id"), F.col("intime").alias("s_intime"))
-    c = creatinine.select("stay_id", "charttime", "valuenum")
-    rows = c.join(s, c["stay_id"] == s["s_stay_id"], "inner").where(
-        (F.col("charttime") >= F.col("s_intime") - interval_lit(lookback))
-        & (F.col("charttime") <= F.col("s_intime") + interval_lit(grace))
+    windows = stays.select(
+        "stay_id",
+        (F.col("intime") - interval_lit(lookback)).alias("w_start"),
+        (F.col("intime") + interval_lit(grace)).alias("w_end"),
+    )
+    rows = interval_join(
+        creatinine.select("stay_id", "charttime", "valuenum"), windows,
+        key="stay_id", time="charttime", start="w_start", end="w_end", how="inner", window_cols=["w_end"],
     )
     first = F.min(F.struct(F.col("charttime"), F.col("valuenum")))
     return rows.groupBy("stay_id").agg(first.getField("valuenum").alias("baseline_creatinine"))
