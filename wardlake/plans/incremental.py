@@ -1,7 +1,7 @@
 """Incremental maintenance of the KDIGO tables as lab and output rows arrive in batches.
 
-Stored tables (creatinine, urine output, baselines, labels) are partitioned by a hash
-bucket of the stay id. A batch is appended to the raw logs, the buckets of the stays it
+Stored tables (creatinine, urine output, baselines, labels) and the raw logs are
+partitioned by a hash bucket of the patient id. A batch is appended to the raw logs, the buckets of the stays it
 can change are found (stays whose window covers a new creatinine result, and the stays of
 new urine readings), and only those buckets are recomputed from the logs and rewritten
 with dynamic partition overwrite. Every other bucket keeps its stored files. After each
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions import codes as C
 from ..operators import cohort, kidney
+from ..functions.fhir import reference_id
 from ..operators.intervals import interval_join
 
 BUCKET = "stay_bucket"
@@ -39,13 +40,20 @@ def stay_bucket(col, buckets: int):
 
 
 class IncrementalKdigo:
-    """Stored KDIGO tables kept current under appended lab and output batches."""
+    """Stored KDIGO tables kept current under appended lab and output batches.
+
+    Buckets are hashes of the patient id, so every stay of a patient (and every lab of
+    the patient, which may fall in any of those stays' windows) lives in one bucket. The
+    raw logs are partitioned by the same bucket, so a rebuild reads only the history of
+    the buckets it rewrites.
+    """
 
     def __init__(self, spark: SparkSession, root: str, stays: DataFrame, buckets: int = C.KDIGO_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
-        self.stays = stays.withColumn(BUCKET, stay_bucket("stay_id", buckets))
+        self.stays = stays.withColumn(BUCKET, stay_bucket("patient_id", buckets))
+        self.stay_buckets = self.stays.select(F.col("stay_id").alias("__sid"), F.col(BUCKET).alias("__sb"))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -54,20 +62,35 @@ class IncrementalKdigo:
         """A stored table without its bucket column."""
         return self.spark.read.parquet(self.path(name)).select(*TABLE_COLUMNS[name])
 
-    def _log(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name)).drop(LOAD)
+    def _by_stay(self, df: DataFrame) -> DataFrame:
+        """Rows keyed by stay_id with the bucket of the stay's patient; rows of unknown
+        stays take a bucket from their stay id."""
+        j = df.join(self.stay_buckets, df["stay_id"] == F.col("__sid"), "left")
+        return j.withColumn(BUCKET, F.coalesce(F.col("__sb"), stay_bucket("stay_id", self.buckets))).drop(
+            "__sid", "__sb"
+        )
 
     def _append(self, name: str, rows: DataFrame, load_id: int) -> None:
+        if name == "bronze_labevents":
+            keyed = rows.withColumn(BUCKET, stay_bucket_of_ref("subject", self.buckets))
+        else:
+            keyed = self._by_stay(rows.withColumn("stay_id", reference_id("encounter"))).drop("stay_id")
         (
-            rows.withColumn(LOAD, F.lit(int(load_id)))
+            keyed.withColumn(LOAD, F.lit(int(load_id)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD)
+            .partitionBy(BUCKET, LOAD)
             .parquet(self.path(name))
         )
 
-    def _write(self, name: str, df: DataFrame, buckets: list[int] | None) -> None:
-        out = df.withColumn(BUCKET, stay_bucket("stay_id", self.buckets))
+    def _log(self, name: str, buckets: list[int] | None) -> DataFrame:
+        df = self.spark.read.parquet(self.path(name))
+        if buckets is not None:
+            df = df.where(F.col(BUCKET).isin(buckets))
+        return df.drop(LOAD, BUCKET)
+
+    def _write(self, name: str, df: DataFrame, buckets: list[int] | None, by_patient: bool) -> None:
+        out = df.withColumn(BUCKET, stay_bucket("patient_id", self.buckets)) if by_patient else self._by_stay(df)
         if buckets is not None:
             out = out.where(F.col(BUCKET).isin(buckets))
         writer = out.write.mode("overwrite").partitionBy(BUCKET)
@@ -75,32 +98,27 @@ class IncrementalKdigo:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name))
 
+    def _bucket_rows(self, name: str, buckets: list[int] | None) -> DataFrame:
+        df = self.spark.read.parquet(self.path(name))
+        if buckets is not None:
+            df = df.where(F.col(BUCKET).isin(buckets))
+        return df.select(*TABLE_COLUMNS[name])
+
     def _rebuild(self, buckets: list[int] | None) -> None:
         stays = self.stays
         if buckets is not None:
             stays = stays.where(F.col(BUCKET).isin(buckets))
         stays = stays.drop(BUCKET)
-        labs = self._log("bronze_labevents")
-        outputs = self._log("bronze_outputevents")
-        creat = cohort.silver_creatinine(labs, stays)
-        urine = cohort.silver_urine_output(outputs)
-        if buckets is not None:
-            urine = urine.where(stay_bucket("stay_id", self.buckets).isin(buckets))
-        self._write("silver_creatinine", creat, buckets)
-        self._write("silver_urine_output", urine, buckets)
+        labs = self._log("bronze_labevents", buckets)
+        outputs = self._log("bronze_outputevents", buckets)
+        self._write("silver_creatinine", cohort.silver_creatinine(labs, stays), buckets, by_patient=True)
+        self._write("silver_urine_output", cohort.silver_urine_output(outputs), buckets, by_patient=False)
         creat_b = self._bucket_rows("silver_creatinine", buckets)
         urine_b = self._bucket_rows("silver_urine_output", buckets)
-        base = kidney.silver_aki_baselines(creat_b, stays)
-        self._write("silver_aki_baselines", base, buckets)
+        self._write("silver_aki_baselines", kidney.silver_aki_baselines(creat_b, stays), buckets, by_patient=False)
         base_b = self._bucket_rows("silver_aki_baselines", buckets)
         labels = kidney.silver_kdigo_labels(creat_b, base_b, urine_b, stays)
-        self._write("silver_kdigo_labels", labels, buckets)
-
-    def _bucket_rows(self, name: str, buckets: list[int] | None) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
-        if buckets is not None:
-            df = df.where(F.col(BUCKET).isin(buckets))
-        return df.select(*TABLE_COLUMNS[name])
+        self._write("silver_kdigo_labels", labels, buckets, by_patient=False)
 
     def initial(self, labevents: DataFrame, outputevents: DataFrame, load_id: int = 0) -> None:
         """Full build from the initial load."""
@@ -111,13 +129,17 @@ class IncrementalKdigo:
     def affected_buckets(self, labevents: DataFrame, outputevents: DataFrame) -> list[int]:
         """Buckets of the stays a batch can change (at most ``buckets`` small ints)."""
         labs = cohort.creatinine_labs(labevents).select("patient_id", "charttime")
-        windows = cohort.stay_windows(self.stays.drop(BUCKET))
+        windows = cohort.stay_windows(self.stays.drop(BUCKET)).withColumn(
+            BUCKET, stay_bucket("patient_id", self.buckets)
+        )
         hit = interval_join(
             labs, windows, key="patient_id", time="charttime", start="window_start",
-            end="window_end", how="inner", window_cols=["window_stay_id"],
-        ).select(F.col("window_stay_id").alias("stay_id"))
-        urine = cohort.silver_urine_output(outputevents).select("stay_id")
-        ids = hit.unionByName(urine).select(stay_bucket("stay_id", self.buckets).alias("b")).distinct()
+            end="window_end", how="inner", window_cols=[BUCKET],
+        ).select(F.col(BUCKET).alias("b"))
+        urine = self._by_stay(cohort.silver_urine_output(outputevents).select("stay_id")).select(
+            F.col(BUCKET).alias("b")
+        )
+        ids = hit.unionByName(urine).distinct()
         return sorted(r["b"] for r in ids.collect())
 
     def merge(self, labevents: DataFrame, outputevents: DataFrame, load_id: int) -> list[int]:
@@ -133,6 +155,11 @@ class IncrementalKdigo:
         return self.table("silver_kdigo_labels")
 
 
+def stay_bucket_of_ref(ref_col: str, buckets: int):
+    """The bucket of the patient named by a reference column."""
+    return F.pmod(F.xxhash64(reference_id(ref_col)), F.lit(buckets)).cast("int")
+
+
 def labels_after_batches(
     spark: SparkSession,
     root: str,

@@ -53,12 +53,13 @@ class BatchLog:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+        """Store one batch's rows; ``partition_by`` adds partition columns before the batch id."""
         (
             rows.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
+            .partitionBy(*partition_by, BATCH)
             .parquet(self.path)
         )
 

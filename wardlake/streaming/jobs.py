@@ -14,10 +14,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import codes as C
 from ..functions.fhir import hour_floor, interval_lit
 from ..operators import cohort, kidney
 from ..operators.intervals import interval_join, sessionize
-from ..plans.incremental import IncrementalKdigo
+from ..plans.incremental import IncrementalKdigo, stay_bucket, stay_bucket_of_ref
 from ..sources.lakehouse import row_counts
 from .core import BatchLog, folder_stream, run_available
 
@@ -194,7 +195,8 @@ def touched_stays(labs: DataFrame, stays: DataFrame) -> DataFrame:
 
 
 def stream_creatinine_alerts(
-    spark: SparkSession, labs: DataFrame, stays: DataFrame, root: str, checkpoint: str
+    spark: SparkSession, labs: DataFrame, stays: DataFrame, root: str, checkpoint: str,
+    buckets: int = C.KDIGO_BUCKETS,
 ) -> DataFrame:
     """Alerts (stay, time) where creatinine rose >= 0.3 mg/dL within 48 hours.
 
@@ -207,9 +209,15 @@ def stream_creatinine_alerts(
     alerts = BatchLog(spark, f"{root}/alerts")
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        history.write(df, batch_id)
+        # The history is partitioned by patient bucket, so re-evaluating the touched stays
+        # reads only the buckets of their patients.
+        history.write(df.withColumn("bucket", stay_bucket_of_ref("subject", buckets)), batch_id, ("bucket",))
         affected = touched_stays(df, stays)
-        creat = cohort.silver_creatinine(history.read().drop("batch_id"), affected)
+        wanted = [r["b"] for r in affected.select(stay_bucket("patient_id", buckets).alias("b")).distinct().collect()]
+        if not wanted:
+            return
+        past = history.read().where(F.col("bucket").isin(wanted)).drop("batch_id", "bucket")
+        creat = cohort.silver_creatinine(past, affected)
         rises = kidney.creatinine_rises(creat)
         found = rises.where(F.col("criteria_absolute_spike")).groupBy("stay_id", "charttime").agg(
             F.max("rise").alias("max_rise")
