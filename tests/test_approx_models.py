@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 
-from wardlake.operators import analytics_sql as A
 from wardlake.operators import silver_sql as S
 from wardlake.plans import jobs
 

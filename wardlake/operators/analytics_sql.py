@@ -8,7 +8,7 @@ Approximate queries have no entry here: their tests check the stated error bound
 from __future__ import annotations
 
 from ..functions import codes as C
-from ..functions.sqltext import code_token, interval, like_any, qty, quoted, ref, ts, with_ctes
+from ..functions.sqltext import interval, qty, quoted, ref, ts, with_ctes
 from . import silver_sql as S
 
 HOUR_US = 3_600_000_000

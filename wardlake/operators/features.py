@@ -3,8 +3,6 @@ forward-filled hourly grids, daily creatinine statistics and trend slopes."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 

@@ -84,12 +84,8 @@ def creatinine_criteria(
 def creatinine_spike(creatinine: DataFrame, window: timedelta = C.SPIKE_WINDOW,
                      rise: float = C.SPIKE_RISE) -> DataFrame:
     """stay_id, charttime, valuenum and criteria_absolute_spike per creatinine row."""
-    rolled = rolling_range(
-        creatinine, "stay_id", "charttime", {"__m": ("min", "valuenum", window)}, chunk=window
-    )
-    return rolled.select(
-        "stay_id", "charttime", "valuenum",
-        ((F.col("valuenum") - F.col("__m")) >= F.lit(float(rise))).alias("criteria_absolute_spike"),
+    return creatinine_rises(creatinine, window, rise).select(
+        "stay_id", "charttime", "valuenum", "criteria_absolute_spike"
     )
 
 

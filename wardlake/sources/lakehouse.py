@@ -10,7 +10,6 @@ its own so concurrent runs do not collide.
 from __future__ import annotations
 
 import logging
-import os
 import re
 import tempfile
 import uuid
@@ -46,10 +45,6 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 class Lakehouse:
     """A catalog database holding the bronze and silver tables of one deployment."""
 
@@ -117,7 +112,3 @@ def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def local_path_exists(path: str) -> bool:
-    return os.path.exists(_strip_scheme(path))

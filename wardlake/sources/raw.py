@@ -89,13 +89,14 @@ class RawTables:
             df.schema  # resolves the path now
             return df
         except AnalysisException as e:
-            if _is_missing_path(e):
+            if is_missing_path(e):
                 log.warning("source %s not found; skipping", self.path(name))
                 return None
             raise
 
 
-def _is_missing_path(e: AnalysisException) -> bool:
+def is_missing_path(e: AnalysisException) -> bool:
+    """True when the error says the input path does not exist."""
     cond = getattr(e, "getCondition", None) or getattr(e, "getErrorClass", None)
     code = cond() if cond else None
     return code == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(e)
