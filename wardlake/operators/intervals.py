@@ -78,12 +78,17 @@ def interval_join(
     return joined.select(*[e[c] for c in events.columns], *[w[c] for c in window_cols])
 
 
+# Chunk of rows whose time is NULL: they form one frame of their own per partition key.
+NULL_CHUNK = -(2**63)
+
+
 def rolling_range(
     df: DataFrame,
     partition: str,
     order: str,
     aggregates: dict[str, tuple[str, str, timedelta]],
     chunk: timedelta | None = None,
+    keep_chunk: bool = False,
 ) -> DataFrame:
     """Add rolling aggregates over closed time frames ``[t - width, t]`` per ``partition``.
 
@@ -92,7 +97,9 @@ def rolling_range(
     frame; rows with a NULL time form one frame of their own. With ``chunk`` set (a whole
     number of hours, at least the largest width) the partition is split into time chunks
     with a halo as described in the module docstring; the result is the same rows and
-    values as the unsplit window.
+    values as the unsplit window. With ``keep_chunk`` the output keeps the chunk column
+    ``__chunk`` (rows are partitioned by partition key and chunk), so per-key attributes
+    can be attached with :func:`attach_by_chunk` without another shuffle of the rows.
     """
     widths = [w for (_, _, w) in aggregates.values()]
     exprs = {}
@@ -123,8 +130,8 @@ def rolling_range(
         return F.floor((_day(c) * F.lit(24) + F.hour(c)) / F.lit(hours))
 
     t = F.col(order)
-    own = chunk_of(t)
-    ahead = chunk_of(t + F.expr(interval_sql(reach)))
+    own = F.coalesce(chunk_of(t), F.lit(NULL_CHUNK))
+    ahead = F.coalesce(chunk_of(t + F.expr(interval_sql(reach))), F.lit(NULL_CHUNK))
     split = (
         df.withColumn("__own", own)
         .withColumn(_CHUNK, F.explode(F.array_distinct(F.array(F.col("__own"), ahead))))
@@ -132,8 +139,22 @@ def rolling_range(
         .drop("__own")
     )
     exprs = over([partition, _CHUNK])
-    out = split.select("*", *[c.alias(n) for n, c in exprs.items()])
-    return out.where(~F.col(_HALO)).drop(_CHUNK, _HALO)
+    out = split.select("*", *[c.alias(n) for n, c in exprs.items()]).where(~F.col(_HALO)).drop(_HALO)
+    return out if keep_chunk else out.drop(_CHUNK)
+
+
+def attach_by_chunk(rows: DataFrame, attrs: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join per-key attributes onto rows that carry ``__chunk`` from :func:`rolling_range`.
+
+    The (key, chunk) pairs present in ``rows`` are found with a partial aggregate, joined to
+    ``attrs`` (one row per key) on the key alone, a table of pairs, not of rows, and then
+    joined back on (key, chunk), the partitioning the rows already have. A key holding a
+    large share of the rows is thus never shuffled to one task, and the rows are not
+    shuffled again. ``attrs`` columns other than ``key`` must not clash with ``rows``.
+    """
+    pairs = rows.select(key, _CHUNK).distinct()
+    keyed = pairs.join(attrs, key, "inner")
+    return rows.join(keyed, [key, _CHUNK], how)
 
 
 def sessionize(df: DataFrame, key: str, time: str, gap: timedelta, weight: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions import codes as C
 from ..functions.fhir import interval_lit
-from .intervals import interval_join, rolling_range
+from .intervals import attach_by_chunk, interval_join, rolling_range
 
 
 def silver_aki_baselines(
@@ -55,10 +55,13 @@ def creatinine_criteria(
     ratio_window: timedelta = C.RATIO_WINDOW,
     ratio: float = C.RATIO_FACTOR,
     chunk: timedelta | None = None,
+    baselines: DataFrame | None = None,
 ) -> DataFrame:
     """Each creatinine row with criteria_absolute_spike and criteria_relative_rolling.
 
-    Both frames share one ordering, so they are computed in one window pass.
+    Both frames share one ordering, so they are computed in one window pass. With
+    ``baselines`` the stay's baseline_creatinine is attached on the window's own
+    partitioning (NULL when the stay has none).
     """
     chunk = chunk or max(spike_window, ratio_window)
     rolled = rolling_range(
@@ -70,10 +73,16 @@ def creatinine_criteria(
             "__min_ratio": ("min", "valuenum", ratio_window),
         },
         chunk=chunk,
+        keep_chunk=True,
     )
+    extra = []
+    if baselines is not None:
+        rolled = attach_by_chunk(rolled, baselines.select("stay_id", "baseline_creatinine"), "stay_id")
+        extra = ["baseline_creatinine"]
     v = F.col("valuenum")
     return rolled.select(
         *creatinine.columns,
+        *extra,
         ((v - F.col("__min_spike")) >= F.lit(float(rise))).alias("criteria_absolute_spike"),
         (F.try_divide(v, F.col("__min_ratio")) >= F.lit(float(ratio))).alias(
             "criteria_relative_rolling"
@@ -135,13 +144,14 @@ def urine_low_output(
         "charttime",
         {"__sum": ("sum", "urine_volume", window)},
         chunk=window,
+        keep_chunk=True,
     )
     s = stays.select(
-        F.col("stay_id").alias("s_stay_id"),
+        "stay_id",
         F.col("intime").alias("s_intime"),
         F.nullif(F.col("admission_weight"), F.lit(0.0)).alias("s_weight"),
     )
-    joined = summed.join(s, summed["stay_id"] == s["s_stay_id"], "left")
+    joined = attach_by_chunk(summed, s, "stay_id")
     per_kg_h = F.try_divide(F.try_divide(F.col("__sum"), F.col("s_weight")), F.lit(float(hours)))
     crit = (per_kg_h < F.lit(float(rate))) & (
         F.col("charttime") >= F.col("s_intime") + interval_lit(window)
@@ -162,9 +172,9 @@ def silver_kdigo_labels(
     give m x n rows, NULL times never match, and ``is_aki`` treats NULL criteria as false.
     """
     crit_params = {k: params[k] for k in ("spike_window", "rise", "ratio_window", "ratio") if k in params}
-    scr = creatinine_criteria(creatinine.select("stay_id", "charttime", "valuenum"), **crit_params)
-    b = baselines.select(F.col("stay_id").alias("b_stay_id"), "baseline_creatinine")
-    scr = scr.join(b, scr["stay_id"] == b["b_stay_id"], "left").select(
+    scr = creatinine_criteria(
+        creatinine.select("stay_id", "charttime", "valuenum"), baselines=baselines, **crit_params
+    ).select(
         F.col("stay_id").alias("c_stay_id"),
         F.col("charttime").alias("c_charttime"),
         F.col("valuenum").alias("current_scr"),
