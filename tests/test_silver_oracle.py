@@ -34,3 +34,12 @@ def test_matches_reference_sql(spark, request, folder, name, job, sql):
     path = request.getfixturevalue(folder)
     n = assert_same_bag(job(spark, path), duck(path), sql)
     assert n > 0
+
+
+def test_labels_through_pair_join(spark, sf01, monkeypatch):
+    """Large stay tables are attached through (stay, chunk) pairs instead of a broadcast."""
+    from wardlake.operators import intervals
+
+    monkeypatch.setattr(intervals, "BROADCAST_ROWS", 0)
+    b = jobs.silver(spark, sf01, store=False)
+    assert_same_bag(b.get("silver_kdigo_labels"), duck(sf01), Q.SILVER_KDIGO_LABELS_SQL)
