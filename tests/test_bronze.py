@@ -22,10 +22,12 @@ def test_csv_keeps_fields_intact(spark):
         f.write('id,valueQuantity,code,note\n')
         f.write('"007","{\'value\': 1.2, \'unit\': \'mg/dL\'}","a, b","say ""hi"""\n')
         f.write('008,,x,\n')
+        f.write('009,"",y,"line one\nline two"\n')
     rows = csv_ingest(spark, path).orderBy("id").collect()
     assert [tuple(r) for r in rows] == [
         ("007", "{'value': 1.2, 'unit': 'mg/dL'}", "a, b", 'say "hi"'),
         ("008", None, "x", None),
+        ("009", "", "y", "line one\nline two"),
     ]
 
 

@@ -38,7 +38,9 @@ def csv_ingest(
     Fields are quoted with double quotes and inner quotes are doubled, so the escape
     character is the quote itself. Without inference every value stays text exactly as
     written (leading zeros and nested text survive); an empty unquoted field is NULL.
-    ``multi_line`` lets a quoted field hold line breaks.
+    ``multi_line`` lets a quoted field hold line breaks; Spark then reads each file in one
+    task, so large exports should arrive as many files (or pass ``multi_line=False`` when
+    no field holds a line break, which makes files splittable).
     """
     reader = (
         spark.read.option("header", True)
@@ -47,7 +49,9 @@ def csv_ingest(
         .option("sep", sep)
         .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
-        .option("nullValue", None)
+        # An empty unquoted field is NULL, a quoted empty field ("") is an empty string:
+        # the null marker is a character that never occurs in exported text.
+        .option("nullValue", "\u0000")
         .option("emptyValue", "")
     )
     if schema is not None:
