@@ -171,7 +171,12 @@ def aki_episodes(labels: DataFrame) -> DataFrame:
 def aki_daily_state_transitions(labels: DataFrame, stays: DataFrame) -> DataFrame:
     """Counts and probabilities of day-to-day moves between 'aki' and 'no_aki' states."""
     s = stays.select(F.col("stay_id").alias("s_stay_id"), "intime")
-    l = labels.where(F.col("charttime").isNotNull()).select("stay_id", "charttime", "is_aki")
+    # One row per (stay, time) before the join: repeated label rows collapse map-side.
+    l = (
+        labels.where(F.col("charttime").isNotNull())
+        .groupBy("stay_id", "charttime")
+        .agg(F.max("is_aki").alias("is_aki"))
+    )
     j = l.join(s, l["stay_id"] == s["s_stay_id"], "inner")
     days = (
         j.select("stay_id", day_index(F.col("intime"), F.col("charttime")).alias("day"), "is_aki")
