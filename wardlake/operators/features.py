@@ -200,10 +200,19 @@ def creatinine_trend_slope(creatinine: DataFrame, stays: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("n"),
         F.min("x").alias("x_min"),
         F.max("x").alias("x_max"),
+        F.min("y").alias("y_min"),
+        F.max("y").alias("y_max"),
         F.regr_slope("y", "x").alias("slope"),
         F.regr_intercept("y", "x").alias("intercept"),
     )
-    return agg.where(F.col("x_min") < F.col("x_max")).select("stay_id", "n", "slope", "intercept")
+    # A constant series has slope exactly 0 and intercept equal to its value; the moment
+    # formulas would leave rounding residue of order 1e-15 there.
+    flat = F.col("y_min") == F.col("y_max")
+    return agg.where(F.col("x_min") < F.col("x_max")).select(
+        "stay_id", "n",
+        F.when(flat, F.lit(0.0)).otherwise(F.col("slope")).alias("slope"),
+        F.when(flat, F.col("y_min")).otherwise(F.col("intercept")).alias("intercept"),
+    )
 
 
 def vitals_hourly_grid_ffill(vitals: DataFrame, stays: DataFrame) -> DataFrame:
