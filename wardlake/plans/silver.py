@@ -9,6 +9,7 @@ re-running the whole lineage; without one the steps are composed lazily into one
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import DataFrame
 
@@ -117,6 +118,31 @@ class SilverBuilder:
         """The tables to build for ``targets``, dependencies first."""
         return closure(targets)
 
+    def build_waves(self, targets=C.SILVER_TABLES) -> list[list[str]]:
+        """``build_order`` grouped into waves whose tables depend only on earlier waves."""
+        level: dict[str, int] = {}
+        for t in closure(targets):
+            level[t] = 1 + max((level[d] for d in DEPENDS[t]), default=-1)
+        waves: list[list[str]] = [[] for _ in range(max(level.values(), default=-1) + 1)]
+        for t, lv in level.items():
+            waves[lv].append(t)
+        return waves
+
+    def build_stored(self, targets=C.SILVER_TABLES, parallel: int = 4, on_stored=None) -> dict[str, DataFrame]:
+        """Build the targets wave by wave, the tables of a wave as concurrent Spark jobs.
+
+        ``on_stored`` is called with each table name as soon as it is stored.
+        """
+        self.check(targets)
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            for wave in self.build_waves(targets):
+                futures = {pool.submit(self.get, name): name for name in wave}
+                for fut in as_completed(futures):
+                    fut.result()
+                    if on_stored is not None:
+                        on_stored(futures[fut])
+        return {t: self.built[t] for t in targets}
+
     def build(self, targets=C.SILVER_TABLES) -> dict[str, DataFrame]:
         """Build (and store) the targets with their dependencies, in dependency order."""
         self.check(targets)
@@ -143,5 +169,5 @@ def silver_build(lake: Lakehouse, bronze: Mapping[str, DataFrame] | None = None)
     """
     bronze = bronze if bronze is not None else bronze_from_lake(lake)
     builder = SilverBuilder(bronze, lake)
-    builder.build()
+    builder.build_stored()
     return lake.row_counts("silver_")
