@@ -134,6 +134,8 @@ class SilverBuilder:
         ``on_stored`` is called with each table name as soon as it is stored.
         """
         self.check(targets)
+        if self.lake is None:
+            return self.build(targets)
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             for wave in self.build_waves(targets):
                 futures = {pool.submit(self.get, name): name for name in wave}
