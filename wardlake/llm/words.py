@@ -63,9 +63,9 @@ class Chunk:
         sums, inverse = self._sums
         return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and text number of every word."""
-        inside = ~SPACE[self.data]
+    def words(self, outside: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and text number of every word; ``outside`` marks the bytes between words."""
+        inside = ~outside[self.data]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]
