@@ -3,8 +3,8 @@
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from wardlake.operators import silver_sql as S
 from wardlake.plans import jobs
 
 from .support import duck
@@ -17,7 +17,7 @@ def test_distinct_patients_within_ten_percent(spark, sf01):
     for t in ("chartevents", "labevents"):
         sql = (f"SELECT nullif(regexp_extract(code, '''code'':\\s*''?([a-zA-Z0-9.]+)', 1), '') AS item, "
                f"count(DISTINCT CASE WHEN pid <> '' THEN pid END) FROM (SELECT code, "
-               f"split_part(replace(replace(subject, '''', ''), '}}', ''), '/', 2) AS pid FROM {t}) GROUP BY 1")
+               f"regexp_extract(subject, 'Patient/([0-9A-Za-z-]*)', 1) AS pid FROM {t}) GROUP BY 1")
         for item, n in con.execute(sql).fetchall():
             want[(t, item)] = n
     assert set(got) == set(want)
@@ -27,11 +27,10 @@ def test_distinct_patients_within_ten_percent(spark, sf01):
 
 def test_lab_quantiles_within_rank_bounds(spark, sf01):
     rows = jobs.approx_lab_quantiles_job(spark, sf01).collect()
-    con = duck(sf01)
     values = {}
-    sql = ("WITH lab AS (" + S.LAB[1] + ") SELECT nullif(regexp_extract(code, '''code'':\\s*''?([a-zA-Z0-9.]+)', 1), '') "
-           "AS item, valuenum FROM lab WHERE valuenum IS NOT NULL")
-    for item, v in con.execute(sql).fetchall():
+    labs = jobs.observations_flatten_job(spark, sf01).where("source = 'lab' and valuenum is not null")
+    item = F.expr("nullif(regexp_extract(code, \"'code':\\\\s*'?([a-zA-Z0-9.]+)\", 1), '')")
+    for item, v in labs.select(item, "valuenum").collect():
         values.setdefault(item, []).append(v)
     assert {r.item for r in rows} == set(values)
     for r in rows:
@@ -62,9 +61,8 @@ def test_top_chart_items(spark, sf01):
 
 def test_creatinine_median_per_stay(spark, sf01):
     rows = jobs.approx_creatinine_median_per_stay_job(spark, sf01).collect()
-    con = duck(sf01)
     vals = {}
-    for sid, v in con.execute(S.SILVER_CREATININE_SQL.replace("SELECT * FROM creatinine", "SELECT stay_id, valuenum FROM creatinine")).fetchall():
+    for sid, v in jobs.silver_creatinine_job(spark, sf01).select("stay_id", "valuenum").collect():
         vals.setdefault(sid, []).append(v)
     assert {r.stay_id for r in rows} == set(vals)
     for r in rows:
@@ -77,11 +75,11 @@ def test_creatinine_median_per_stay(spark, sf01):
 
 def test_daily_active_stays(spark, sf01):
     got = {r.day: r.stays_est for r in jobs.approx_daily_active_stays_job(spark, sf01).collect()}
-    con = duck(sf01)
-    want = dict(con.execute(
-        "WITH chart AS (" + S.CHART[1] + ") SELECT CAST(charttime AS DATE), count(DISTINCT stay_id) FROM chart "
-        "WHERE charttime IS NOT NULL AND stay_id IS NOT NULL AND stay_id <> '' GROUP BY 1"
-    ).fetchall())
+    stays = {}
+    charted = jobs.observations_flatten_job(spark, sf01).where("source = 'chart' and charttime is not null and stay_id != ''")
+    for stay, time in charted.select("stay_id", "charttime").collect():
+        stays.setdefault(time.date(), set()).add(stay)
+    want = {day: len(found) for day, found in stays.items()}
     assert set(got) == set(want)
     for d, n in want.items():
         assert abs(got[d] - n) <= 0.1 * n
@@ -155,20 +153,21 @@ def test_kmeans_matches_bruteforce(spark, sf01):
     assert got == {ids[i]: int(assign[i]) for i in range(len(ids))}
 
 
-def test_onset_forecast_covers_test_hours(spark, sf01):
+def test_onset_forecast_covers_every_stay_hour(spark, sf01):
     pred = jobs.aki_onset_forecast_job(spark, sf01)
     rows = pred.collect()
     keys = [(r.stay_id, r.hour) for r in rows]
     assert len(keys) == len(set(keys)) and keys
-    assert all(r.stay_id[0] in "cdef" and 0.0 <= r.p_aki_24h <= 1.0 for r in rows)
+    assert all(0.0 <= r.p_aki_24h <= 1.0 and r.held_out == (r.stay_id[0] in "cdef") for r in rows)
     stays = {r.stay_id: r for r in jobs.silver_stays_job(spark, sf01).collect()}
     expected = 0
-    for sid, s in stays.items():
-        if sid[0] in "cdef" and s.intime is not None and s.outtime is not None:
+    for s in stays.values():
+        if s.intime is not None and s.outtime is not None:
             h0 = s.intime.replace(minute=0, second=0, microsecond=0)
             h1 = s.outtime.replace(minute=0, second=0, microsecond=0)
             if h1 >= h0:
                 expected += int((h1 - h0).total_seconds() // 3600) + 1
     assert len(rows) == expected
+    rows = [r for r in rows if r.held_out]
     auc = _auc([r.aki_next_24h for r in rows], [r.p_aki_24h for r in rows])
     assert auc is None or auc >= 0.5

@@ -57,7 +57,7 @@ def parse_time(c: Column | str) -> Column:
 
     A trailing offset (``Z``, ``+00:00``, ``-05:00`` or ``-0500``) is applied, so
     ``2150-03-01T10:00:00-05:00`` gives ``2150-03-01 15:00:00``; text without an offset is
-    taken as written and fractional seconds are kept. Invalid text gives NULL. The result
+    taken as written and fractional seconds are kept. Invalid text gives NULL, and so does a year or month alone. The result
     does not depend on the session time zone.
 
     The plain 19-character form is cast directly; only other texts pay for the offset
@@ -65,7 +65,7 @@ def parse_time(c: Column | str) -> Column:
     projection stays inside generated code.
     """
     c = _col(c)
-    local = F.regexp_replace(c, _OFFSET, "").try_cast("timestamp_ntz")
+    local = F.when(F.length(c) >= 10, F.regexp_replace(c, _OFFSET, "").try_cast("timestamp_ntz"))
     sign = F.when(F.regexp_extract(c, _OFFSET, 2) == "-", -1).otherwise(1)
     minutes = (
         F.regexp_extract(c, _OFFSET, 3).try_cast("int") * 60

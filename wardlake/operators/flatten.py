@@ -30,7 +30,8 @@ def patients_flatten(patients: DataFrame) -> DataFrame:
     return patients.select(
         F.col("id").cast("string").alias("patient_id"),
         F.col("gender").cast("string").alias("gender"),
-        F.col("birthDate").cast("string").try_cast("date").cast("timestamp_ntz").alias("birth_date"),
+        # A year or month alone is no date, though a cast would take it.
+        F.when(F.length("birthDate") >= 8, F.col("birthDate").cast("string").try_cast("date")).cast("timestamp_ntz").alias("birth_date"),
     )
 
 

@@ -143,26 +143,15 @@ def rolling_range(
     return out if keep_chunk else out.drop(_CHUNK)
 
 
-# Largest per-key attribute table (rows) that is broadcast instead of joined by pairs:
-# a few tens of bytes per row keeps the broadcast under about 100 MB.
-BROADCAST_ROWS = 1_000_000
-
-
-def attach_by_chunk(
-    rows: DataFrame, attrs: DataFrame, key: str, how: str = "left", broadcast_rows: int | None = None
-) -> DataFrame:
+def attach_by_chunk(rows: DataFrame, attrs: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join per-key attributes onto rows that carry ``__chunk`` from :func:`rolling_range`.
 
-    ``attrs`` has one row per key. When it has at most ``broadcast_rows`` rows (default
-    :data:`BROADCAST_ROWS`; counted first) it is broadcast, so the rows are not shuffled at all. Otherwise the (key, chunk)
-    pairs present in ``rows`` are found with a partial aggregate, joined to ``attrs`` on the
-    key alone, a table of pairs, not of rows, and joined back on (key, chunk), the
-    partitioning the rows already have: a key holding a large share of the rows is never
-    shuffled to one task. ``attrs`` columns other than ``key`` must not clash with ``rows``.
+    ``attrs`` has one row per key. The (key, chunk) pairs present in ``rows`` are found with
+    a partial aggregate and joined to ``attrs`` on the key alone, a table of pairs, not of
+    rows. They are then joined back on (key, chunk), the partitioning the rows already have:
+    a key holding a large share of the rows is never shuffled to one task. Spark broadcasts
+    small tables by itself. ``attrs`` columns other than ``key`` must not clash with ``rows``.
     """
-    limit = BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
-    if attrs.count() <= limit:
-        return rows.join(F.broadcast(attrs), key, how)
     pairs = rows.select(key, _CHUNK).distinct()
     keyed = pairs.join(attrs, key, "inner")
     return rows.join(keyed, [key, _CHUNK], how)

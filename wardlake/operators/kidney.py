@@ -23,6 +23,10 @@ from ..functions import codes as C
 from ..functions.fhir import interval_lit
 from .intervals import attach_by_chunk, interval_join, rolling_range
 
+#: Width of a time chunk in frames. Only rows of a chunk's last frame are copied to the next.
+CHUNK_FRAMES = 8
+
+
 
 def silver_aki_baselines(
     creatinine: DataFrame,
@@ -63,7 +67,7 @@ def creatinine_criteria(
     ``baselines`` the stay's baseline_creatinine is attached on the window's own
     partitioning (NULL when the stay has none).
     """
-    chunk = chunk or max(spike_window, ratio_window)
+    chunk = chunk or CHUNK_FRAMES * max(spike_window, ratio_window)
     rolled = rolling_range(
         creatinine,
         partition="stay_id",
@@ -103,7 +107,7 @@ def creatinine_rises(creatinine: DataFrame, window: timedelta = C.SPIKE_WINDOW,
     """Each creatinine row with ``rise`` = value - minimum of the last ``window`` and the
     spike criterion ``rise >= threshold``."""
     rolled = rolling_range(
-        creatinine, "stay_id", "charttime", {"__m": ("min", "valuenum", window)}, chunk=window
+        creatinine, "stay_id", "charttime", {"__m": ("min", "valuenum", window)}, chunk=CHUNK_FRAMES * window
     )
     r = F.col("valuenum") - F.col("__m")
     return rolled.select(
@@ -116,7 +120,7 @@ def creatinine_ratio(creatinine: DataFrame, window: timedelta = C.RATIO_WINDOW,
                      ratio: float = C.RATIO_FACTOR) -> DataFrame:
     """stay_id, charttime, valuenum and criteria_relative_rolling per creatinine row."""
     rolled = rolling_range(
-        creatinine, "stay_id", "charttime", {"__m": ("min", "valuenum", window)}, chunk=window
+        creatinine, "stay_id", "charttime", {"__m": ("min", "valuenum", window)}, chunk=CHUNK_FRAMES * window
     )
     return rolled.select(
         "stay_id", "charttime", "valuenum",
@@ -143,7 +147,7 @@ def urine_low_output(
         "stay_id",
         "charttime",
         {"__sum": ("sum", "urine_volume", window)},
-        chunk=window,
+        chunk=CHUNK_FRAMES * window,
         keep_chunk=True,
     )
     s = stays.select(

@@ -36,11 +36,11 @@ def fit_logistic(
     reg: float = 0.05,
     max_iter: int = 200,
 ) -> DataFrame:
-    """Fit a logistic regression on the rows that are not test rows and score the test rows.
+    """Fit a logistic regression on the rows that are not test rows and score all rows.
 
     ``df`` carries ``is_test``. A NULL numeric feature is replaced by its training mean and
     flagged by an indicator; ``categorical`` is one-hot encoded with NULL as its own level.
-    Returns ``keys``, the label as a boolean and ``p`` = the predicted probability.
+    Returns ``keys``, ``is_test``, the label as a boolean and ``p`` = the predicted probability.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -73,8 +73,8 @@ def fit_logistic(
                            elasticNetParam=0.0, maxIter=max_iter),
     ]
     model = Pipeline(stages=stages).fit(data.where(~F.col("is_test")))
-    scored = model.transform(data.where(F.col("is_test")))
-    return scored.select(*keys, (F.col("label") > 0.5).alias(label),
+    scored = model.transform(data)
+    return scored.select(*keys, "is_test", (F.col("label") > 0.5).alias(label),
                          vector_to_array("probability")[1].alias("p"))
 
 
@@ -87,7 +87,7 @@ def aki_risk_logistic(features: DataFrame, reg: float = 0.05, max_iter: int = 20
     """
     df = features.withColumn("is_test", is_test_stay())
     out = fit_logistic(df, list(NUMERIC_FEATURES), "any_aki", ["stay_id"], "gender", reg, max_iter)
-    return out.select("stay_id", "any_aki", F.col("p").alias("p_aki"))
+    return out.where("is_test").select("stay_id", "any_aki", F.col("p").alias("p_aki"))
 
 
 def stay_phenotype_kmeans(features: DataFrame, k: int = 4, max_rounds: int = 100) -> DataFrame:
@@ -154,7 +154,8 @@ def stay_phenotype_kmeans(features: DataFrame, k: int = 4, max_rounds: int = 100
             for j in range(k)
         ]
         prev, cur = cur, nxt
-    return z.select("stay_id", assign(cur).cast("int").alias("cluster"))
+    # ``cur`` holds the centres after the last round; its assignment was by ``prev``.
+    return z.select("stay_id", assign(prev).cast("int").alias("cluster"))
 
 
 ONSET_FEATURES = (
@@ -179,8 +180,9 @@ def aki_onset_forecast(
     known at the hour: vitals carried forward, the latest creatinine at or before it, urine
     of the last six hourly buckets per kg per hour, hours since admission, age, weight and
     history flags. The target is an injury-positive label in the next ``horizon_hours``
-    hourly buckets. The model is fitted on training stays and scores held-out stays (ids
-    starting with c, d, e or f). Returns stay_id, hour, aki_next_24h and p_aki_24h.
+    hourly buckets. Six hours without a urine reading or without a known weight leave the
+    output unknown, not zero. Stays whose id starts with c, d, e or f are held out of the
+    fit; every stay is scored. Returns stay_id, hour, aki_next_24h, p_aki_24h and held_out.
     """
     from ..functions.fhir import hour_floor, micros_between
     from .features import asof_latest, urine_hourly_rate, vitals_hourly_grid_ffill
@@ -202,7 +204,7 @@ def aki_onset_forecast(
     w = Window.partitionBy("stay_id").orderBy("hour")
     g = g.select(
         "*",
-        (F.sum(F.coalesce("ml_per_kg_h", F.lit(0.0))).over(w.rowsBetween(-5, 0)) / F.lit(6.0)).alias("urine_6h_ml_kg_h"),
+        (F.sum("ml_per_kg_h").over(w.rowsBetween(-5, 0)) / F.lit(6.0)).alias("urine_6h_ml_kg_h"),
         F.coalesce(F.max("aki_now").over(w.rowsBetween(1, horizon_hours)), F.lit(0)).alias("aki_next"),
     )
     base = stay_flags(stays.select("stay_id", "patient_id", "intime", "age", "admission_weight"), comorbidities)
@@ -213,5 +215,6 @@ def aki_onset_forecast(
         (F.col("aki_next") > 0).alias("aki_next_24h"),
         is_test_stay().alias("is_test"),
     )
+    g = g.checkpoint()  # read several times by the fit, and once more to score
     out = fit_logistic(g, list(ONSET_FEATURES), "aki_next_24h", ["stay_id", "hour"], None, reg)
-    return out.select("stay_id", "hour", "aki_next_24h", F.col("p").alias("p_aki_24h"))
+    return out.select("stay_id", "hour", "aki_next_24h", F.col("p").alias("p_aki_24h"), F.col("is_test").alias("held_out"))

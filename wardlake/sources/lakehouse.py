@@ -1,8 +1,11 @@
 """Stored tables: a catalog database whose files live in the cluster's shared folder.
 
-Curated tables are written with ``saveAsTable`` in overwrite mode, so a rerun replaces a
-table instead of appending to it, and later jobs read the stored table back, which cuts
-the lineage of long plans. Files go under the shared folder named by the session's
+Every write of a table makes a new version in a folder of its own, and the catalog is
+pointed at it only once it is complete. So a stop at any time leaves the last complete
+version, and a later process that opens the same lakehouse finds it again, even where the
+catalog itself was not kept. Earlier versions stay on disk for their readers; a deployment
+deletes them by age. Later jobs read the stored table back, which cuts the lineage of long
+plans. Files go under the shared folder named by the session's
 ``spark.checkpoint.dir`` so every executor can reach them; each lakehouse is a database of
 its own so concurrent runs do not collide.
 """
@@ -12,10 +15,12 @@ from __future__ import annotations
 import logging
 import re
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +62,22 @@ class Lakehouse:
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'"
         )
+        for table, version in self._versions().items():
+            if not self.exists(table):
+                self._point(table, version)
+
+    def _versions(self) -> dict[str, str]:
+        """The last complete version of every table in the folder."""
+        context = self.spark.sparkContext
+        done = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/*/v*/_SUCCESS")
+        found = done.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(done) or []
+        versions = sorted(str(f.getPath().getParent().toString()) for f in found)
+        return {version.split("/")[-2]: version for version in versions}
+
+    def _point(self, table: str, version: str, schema: StructType | None = None) -> None:
+        self.drop(table)
+        schema = schema or self.spark.read.parquet(version).schema
+        self.spark.catalog.createTable(self.name(table), path=version, source="parquet", schema=schema)
 
     @classmethod
     def create(cls, spark: SparkSession, database: str | None = None, root: str | None = None):
@@ -79,7 +100,10 @@ class Lakehouse:
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as ``table``, replacing any older version, and return the stored table."""
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
+        self.name(table)  # checks the name before anything is written
+        version = f"{self.root}/{table}/v{time.time_ns():020d}"
+        df.write.parquet(version)
+        self._point(table, version, df.schema)
         return self.table(table)
 
     def drop(self, table: str) -> None:
