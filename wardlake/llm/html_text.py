@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm.storage import stored, table
+from wardlake.llm.storage import on_texts, stored, table
 
 #: Pages used for training, at most.
 SAMPLE = 1000
@@ -251,7 +251,7 @@ def extract(pages: DataFrame, model: ContentModel) -> DataFrame:
     def text(html: pa.Array) -> pa.Array:
         return pa.array([model.value.text(page.as_py() or "") for page in html], pa.string())
 
-    return pages.select("page_id", "url", F.arrow_udf(text, "string")("html").alias("text"))
+    return pages.select("page_id", "url", on_texts(text, "string")("html").alias("text"))
 
 
 def html_query(spark: SparkSession, source_dir: str) -> DataFrame:

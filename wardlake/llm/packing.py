@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.storage import documents, stored
+from wardlake.llm.storage import documents, on_texts, stored
 
 BUCKETS = 16
 BATCH_TOKENS = 1 << 19
@@ -49,7 +49,7 @@ def count_tokens(spark: SparkSession, text: Column, vocabulary: str | None = Non
         encode = _encoding(ranks).encode_ordinary
         return pa.array([len(encode(t.as_py() or "")) for t in texts], pa.int64())
 
-    return F.arrow_udf(count, "long")(text)
+    return on_texts(count, "long")(text)
 
 
 def rounded(length: Column) -> Column:

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from pathlib import Path
 from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import wardlake
 from wardlake.sources.lakehouse import shared_dir
 
 
+#: Texts in an Arrow batch.
+BATCH = 500
+
 _shipped: set[str] = set()
 
 
@@ -34,6 +39,15 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return table(spark, source_dir, "documents")
 
 
+def on_texts(function: Callable, returns: str) -> Callable:
+    """An Arrow function over whole texts, for use in a column expression.
+
+    Texts can be long, so the session hands them to Python a few hundred at a time.
+    """
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH)
+    return F.arrow_udf(function, returns)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the folder of ``spark.checkpoint.dir`` and read it back.
 

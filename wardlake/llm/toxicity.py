@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm.storage import documents, stored, table
+from wardlake.llm.storage import documents, on_texts, stored, table
 from wardlake.llm.words import Chunk, chunks
 
 #: A toxic document that holds one of these words is an example of the category.
@@ -131,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Chain:
         return pa.array([bits.tobytes() for part in rows for bits in part], pa.binary())
 
     examples = [((F.col("toxic") == 1) & F.col("text").rlike(rf"(?i)\b({'|'.join(words)})\b")).cast("int").alias(name) for name, words in CATEGORIES.items()]
-    rows = sample.select("doc_id", F.arrow_udf(present, "binary")("text").alias("bits"), *examples, "toxic").toPandas().sort_values("doc_id")
+    rows = sample.select("doc_id", on_texts(present, "binary")("text").alias("bits"), *examples, "toxic").toPandas().sort_values("doc_id")
     bits = np.frombuffer(b"".join(rows["bits"]), np.uint8).reshape(len(rows), -(-len(selected) // 8))
     x = np.unpackbits(bits, axis=1, count=len(selected)).astype(np.float32)
     return Chain(selected, x, rows[CHAIN].to_numpy(float).reshape(len(rows), len(CHAIN)))
@@ -149,7 +149,7 @@ def score(docs: DataFrame, chain: Chain) -> DataFrame:
         found = np.concatenate([np.zeros((0, len(CHAIN))), *parts])
         return pa.StructArray.from_arrays([pa.array(column) for column in found.T.copy()], CHAIN)
 
-    found = F.arrow_udf(probabilities, ", ".join(f"{name} double" for name in CHAIN))("text")
+    found = on_texts(probabilities, ", ".join(f"{name} double" for name in CHAIN))("text")
     scored = docs.select("doc_id", found.alias("p"))
     return scored.select("doc_id", *(F.col(f"p.{name}").alias(f"p_{name}") for name in CHAIN), (F.col("p.toxic") > 0.5).alias("toxic"))
 
