@@ -114,12 +114,15 @@ def _fill(rows: Column, room: Column) -> Column:
 
 
 def _with_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with the columns of its source's plan and ``_copies``, how often it is taken."""
+    """``docs`` with its source's plan in columns named _mix_..., and ``_copies``."""
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     plan = plan_mix(stored(sized))
-    place = _slice("doc_id", "slices")
-    once_more = (place < F.col("cut")) | ((place == F.col("cut")) & F.coalesce(F.array_contains("chosen", F.col("doc_id")), F.lit(False)))
-    return docs.join(plan, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_copies", F.col("whole") + once_more.cast("long"))
+    plan = plan.select(*(F.col(name).alias(f"_mix_{name.lstrip('_')}") for name in plan.columns))
+    place, cut = _slice("doc_id", "_mix_slices"), F.col("_mix_cut")
+    chosen = F.coalesce(F.array_contains("_mix_chosen", F.col("doc_id")), F.lit(False))
+    once_more = (place < cut) | ((place == cut) & chosen)
+    joined = docs.join(plan, F.col("source").eqNullSafe(F.col("_mix_source")))
+    return joined.withColumn("_copies", F.col("_mix_whole") + once_more.cast("long"))
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
@@ -131,7 +134,10 @@ def mix_report(docs: DataFrame) -> DataFrame:
     """
     mixed = _with_copies(docs.select("doc_id", "text", "source"))
     size = word_count(F.col("text"))
-    return mixed.select("doc_id", size.alias("size"), "source_size", "target", (size * F.col("_copies")).alias("taken"), F.col("_copies").alias("copies"))
+    return mixed.select(
+        "doc_id", size.alias("size"), F.col("_mix_source_size").alias("source_size"), F.col("_mix_target").alias("target"),
+        (size * F.col("_copies")).alias("taken"), F.col("_copies").alias("copies"),
+    )
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:

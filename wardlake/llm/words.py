@@ -116,5 +116,6 @@ def windows(hashes: np.ndarray, owner: np.ndarray, width: int) -> tuple[np.ndarr
         same = owner[j:] == owner[:-j]
         out *= np.uint64(_BASE)
         out[:-j][same] += hashes[j:][same]
-    whole[: len(hashes) - width + 1] = owner[width - 1 :] == owner[: len(hashes) - width + 1]
+    n = max(0, len(hashes) - width + 1)
+    whole[:n] = owner[width - 1 :] == owner[:n]
     return mix(out), whole
