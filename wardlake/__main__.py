@@ -24,12 +24,15 @@ def main(argv=None) -> None:
     run.add_argument("--source", required=True, help="folder of raw exports named <table>.<format>")
     run.add_argument("--format", default="csv", choices=["csv", "parquet"])
     run.add_argument("--database", default="wardlake", help="catalog database for the stored tables")
+    run.add_argument(
+        "--single-line", action="store_true", help="no CSV field holds a line break, so large files can be split"
+    )
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
 
     spark = SparkSession.builder.appName("wardlake-refresh").getOrCreate()
     lake = Lakehouse.create(spark, database=args.database)
-    result = full_refresh(spark, source_manifest(args.source, args.format), lake)
+    result = full_refresh(spark, source_manifest(args.source, args.format), lake, multi_line=not args.single_line)
     for row in result.counts.collect():
         print(f"{row.layer}\t{row.table_name}\t{row.row_count}")
     print(f"elapsed {result.elapsed_seconds:.2f} s")

@@ -281,9 +281,10 @@ def icu_hourly_census(stays: DataFrame) -> DataFrame:
 
     A stay is in the census of hour h when intime < h + 1 h and outtime >= h, i.e. for the
     whole hours from the hour of intime to the hour of outtime. Each stay contributes a +1
-    at its first hour and a -1 after its last, aggregated per hour; a running sum over the
-    hours of the span (a few tens of thousands of rows per decade) gives the census, so
-    the work does not grow with stay length.
+    at its first hour and a -1 after its last, aggregated per hour. A running sum within
+    each month, on top of the total of earlier months, gives the census at every hour where
+    it changes, and it holds until the next change. Only one row per month is ordered in one
+    place, and a stray date far from the others adds no hours without patients.
     """
     s = stays.where(F.col("intime").isNotNull() & F.col("outtime").isNotNull())
     first = hour_floor("intime")
@@ -299,17 +300,23 @@ def icu_hourly_census(stays: DataFrame) -> DataFrame:
         .agg(F.sum("e.d").alias("delta"))
     )
     admissions = s.groupBy(F.col("h0").alias("hour")).agg(F.count(F.lit(1)).alias("admissions"))
-    span = s.agg(F.min("h0").alias("lo"), F.max("h1").alias("hi"))
-    hours = span.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour")
+    changes = deltas.withColumn("month", F.year("hour") * 12 + F.month("hour"))
+    by_month = Window.orderBy("month")
+    months = changes.groupBy("month").agg(F.sum("delta").alias("total"), F.min("hour").alias("first")).select(
+        "month", (F.sum("total").over(by_month) - F.col("total")).alias("before"),
+        F.lead("first").over(by_month).alias("next_month"),
     )
-    w = Window.partitionBy(F.lit(1)).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-    census = hours.join(deltas, "hour", "left").select(
-        "hour", F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(w).alias("census")
+    in_month = Window.partitionBy("month").orderBy("hour")
+    spans = changes.join(months, "month").select(
+        "hour", (F.col("before") + F.sum("delta").over(in_month)).alias("census"),
+        F.coalesce(F.lead("hour").over(in_month), F.col("next_month")).alias("until"),
+    )
+    one = F.expr("INTERVAL 1 HOUR")
+    census = spans.where(F.col("census") > 0).select(
+        F.explode(F.sequence("hour", F.col("until") - one, one)).alias("hour"), "census"
     )
     return (
-        census.where(F.col("census") > 0)
-        .join(admissions, "hour", "left")
+        census.join(admissions, "hour", "left")
         .select("hour", F.col("census").cast("bigint"),
                 F.coalesce(F.col("admissions"), F.lit(0)).cast("bigint").alias("admissions"))
     )

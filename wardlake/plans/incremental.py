@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import codes as C
 from ..operators import cohort, kidney
@@ -24,14 +25,14 @@ from ..operators.intervals import interval_join
 BUCKET = "stay_bucket"
 LOAD = "load_id"
 
-TABLE_COLUMNS = {
-    "silver_creatinine": ["stay_id", "patient_id", "charttime", "valuenum"],
-    "silver_urine_output": ["stay_id", "charttime", "urine_volume"],
-    "silver_aki_baselines": ["stay_id", "baseline_creatinine"],
-    "silver_kdigo_labels": [
-        "stay_id", "charttime", "current_scr", "baseline_creatinine", "criteria_absolute_spike",
-        "criteria_relative_rolling", "criteria_urine_output", "is_aki",
-    ],
+SCHEMAS = {
+    "silver_creatinine": "stay_id string, patient_id string, charttime timestamp_ntz, valuenum double",
+    "silver_urine_output": "stay_id string, charttime timestamp_ntz, urine_volume double",
+    "silver_aki_baselines": "stay_id string, baseline_creatinine double",
+    "silver_kdigo_labels": (
+        "stay_id string, charttime timestamp_ntz, current_scr double, baseline_creatinine double, "
+        "criteria_absolute_spike boolean, criteria_relative_rolling boolean, criteria_urine_output boolean, is_aki boolean"
+    ),
 }
 
 
@@ -53,6 +54,7 @@ class IncrementalKdigo:
         self.root = root.rstrip("/")
         self.buckets = buckets
         self.stays = stays.withColumn(BUCKET, stay_bucket("patient_id", buckets))
+        self._raw: dict[str, T.StructType] = {}
         self.stay_buckets = self.stays.select(F.col("stay_id").alias("__sid"), F.col(BUCKET).alias("__sb"))
 
     def path(self, name: str) -> str:
@@ -60,7 +62,16 @@ class IncrementalKdigo:
 
     def table(self, name: str) -> DataFrame:
         """A stored table without its bucket column."""
-        return self.spark.read.parquet(self.path(name)).select(*TABLE_COLUMNS[name])
+        return self._read(name, T.StructType.fromDDL(SCHEMAS[name]), None)
+
+    def _read(self, name: str, schema: T.StructType, buckets: list[int] | None) -> DataFrame:
+        """The rows of all buckets or of some. The schema is declared, so a table that holds
+        no rows yet can be read too."""
+        stored = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
+        df = self.spark.read.schema(stored).parquet(self.path(name))
+        if buckets is not None:
+            df = df.where(F.col(BUCKET).isin(buckets))
+        return df.select(*schema.names)
 
     def _by_stay(self, df: DataFrame) -> DataFrame:
         """Rows keyed by stay_id with the bucket of the stay's patient; rows of unknown
@@ -71,6 +82,7 @@ class IncrementalKdigo:
         )
 
     def _append(self, name: str, rows: DataFrame, load_id: int) -> None:
+        self._raw[name] = rows.schema
         if name == "bronze_labevents":
             keyed = rows.withColumn(BUCKET, stay_bucket_of_ref("subject", self.buckets))
         else:
@@ -84,10 +96,7 @@ class IncrementalKdigo:
         )
 
     def _log(self, name: str, buckets: list[int] | None) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
-        if buckets is not None:
-            df = df.where(F.col(BUCKET).isin(buckets))
-        return df.drop(LOAD, BUCKET)
+        return self._read(name, self._raw[name], buckets)
 
     def _write(self, name: str, df: DataFrame, buckets: list[int] | None, by_patient: bool) -> None:
         out = df.withColumn(BUCKET, stay_bucket("patient_id", self.buckets)) if by_patient else self._by_stay(df)
@@ -99,10 +108,7 @@ class IncrementalKdigo:
         writer.parquet(self.path(name))
 
     def _bucket_rows(self, name: str, buckets: list[int] | None) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
-        if buckets is not None:
-            df = df.where(F.col(BUCKET).isin(buckets))
-        return df.select(*TABLE_COLUMNS[name])
+        return self._read(name, T.StructType.fromDDL(SCHEMAS[name]), buckets)
 
     def _rebuild(self, buckets: list[int] | None) -> None:
         stays = self.stays

@@ -2,7 +2,8 @@
 
 A job reads the raw tables it needs, runs the operators and returns the result as a
 DataFrame (lazily, nothing is collected). Jobs whose result is a curated table store it
-in a lakehouse first, replacing any older version, and return the stored table.
+in a lakehouse first, replacing any older version, and return the stored table. Reports take
+an existing lakehouse as ``lake`` and then read the silver tables stored there.
 """
 
 from __future__ import annotations
@@ -23,11 +24,17 @@ from . import bronze, refresh
 from .silver import SilverBuilder, bronze_from_raw, silver_build
 
 
-def silver(spark: SparkSession, source_dir: str, store: bool = True) -> SilverBuilder:
-    """A silver builder over the raw folder, storing tables in a new lakehouse if asked."""
+def silver(spark: SparkSession, source_dir: str, store: bool = True, lake: Lakehouse | None = None) -> SilverBuilder:
+    """A silver builder over the raw folder.
+
+    Given a lakehouse, it reads the silver tables stored there and adds only missing ones.
+    Otherwise it stores the tables in a new lakehouse, or nowhere if ``store`` is false.
+    """
     raw = RawTables(spark, source_dir)
-    lake = Lakehouse.create(spark) if store else None
-    return SilverBuilder(bronze_from_raw(raw), lake)
+    reuse = lake is not None
+    if store and not reuse:
+        lake = Lakehouse.create(spark)
+    return SilverBuilder(bronze_from_raw(raw), lake, reuse=reuse)
 
 
 def stored_silver_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -77,18 +84,18 @@ def silver_aki_baselines_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored_silver_table(spark, source_dir, "silver_aki_baselines")
 
 
-def creatinine_spike_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = silver(spark, source_dir, store=False)
+def creatinine_spike_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    b = silver(spark, source_dir, store=False, lake=lake)
     return kidney.creatinine_spike(b.get("silver_creatinine"))
 
 
-def creatinine_ratio_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = silver(spark, source_dir, store=False)
+def creatinine_ratio_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    b = silver(spark, source_dir, store=False, lake=lake)
     return kidney.creatinine_ratio(b.get("silver_creatinine"))
 
 
-def urine_low_output_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = silver(spark, source_dir, store=False)
+def urine_low_output_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    b = silver(spark, source_dir, store=False, lake=lake)
     return kidney.urine_low_output(b.get("silver_urine_output"), b.get("silver_stays"))
 
 
@@ -117,24 +124,24 @@ def _summary(b: SilverBuilder) -> DataFrame:
     return outcomes.stay_aki_summary(b.get("silver_stays"), b.get("silver_kdigo_labels"))
 
 
-def stay_aki_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _summary(silver(spark, source_dir))
+def stay_aki_summary_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    return _summary(silver(spark, source_dir, lake=lake))
 
 
-def aki_incidence_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = silver(spark, source_dir)
+def aki_incidence_by_month_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    b = silver(spark, source_dir, lake=lake)
     return outcomes.aki_incidence_by_month(b.get("silver_stays"), _summary(b))
 
 
-def aki_incidence_by_comorbidity_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = silver(spark, source_dir)
+def aki_incidence_by_comorbidity_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    b = silver(spark, source_dir, lake=lake)
     return outcomes.aki_incidence_by_comorbidity(
         b.get("silver_stays"), b.get("silver_comorbidities"), _summary(b)
     )
 
 
-def aki_incidence_by_age_gender_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = silver(spark, source_dir)
+def aki_incidence_by_age_gender_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    b = silver(spark, source_dir, lake=lake)
     return outcomes.aki_incidence_by_age_gender(b.get("silver_stays"), _summary(b))
 
 
@@ -145,73 +152,73 @@ def feature_table(b: SilverBuilder) -> DataFrame:
     )
 
 
-def stay_feature_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feature_table(silver(spark, source_dir))
+def stay_feature_table_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    return feature_table(silver(spark, source_dir, lake=lake))
 
 
-def vitals_hourly_pivot_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return features.vitals_hourly_pivot(silver(spark, source_dir).get("silver_vitals"))
+def vitals_hourly_pivot_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    return features.vitals_hourly_pivot(silver(spark, source_dir, lake=lake).get("silver_vitals"))
 
 
-def labels_with_last_vitals_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = silver(spark, source_dir)
+def labels_with_last_vitals_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    b = silver(spark, source_dir, lake=lake)
     return features.labels_with_last_vitals(b.get("silver_kdigo_labels"), b.get("silver_vitals"))
 
 
-def urine_hourly_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = silver(spark, source_dir, store=False)
+def urine_hourly_rate_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    b = silver(spark, source_dir, store=False, lake=lake)
     return features.urine_hourly_rate(b.get("silver_urine_output"), b.get("silver_stays"))
 
 
-def creatinine_daily_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = silver(spark, source_dir)
+def creatinine_daily_stats_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    b = silver(spark, source_dir, lake=lake)
     return features.creatinine_daily_stats(b.get("silver_creatinine"), b.get("silver_stays"))
 
 
-def aki_episodes_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return outcomes.aki_episodes(silver(spark, source_dir).get("silver_kdigo_labels"))
+def aki_episodes_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    return outcomes.aki_episodes(silver(spark, source_dir, lake=lake).get("silver_kdigo_labels"))
 
 
-def creatinine_trend_slope_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = silver(spark, source_dir)
+def creatinine_trend_slope_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    b = silver(spark, source_dir, lake=lake)
     return features.creatinine_trend_slope(b.get("silver_creatinine"), b.get("silver_stays"))
 
 
-def vitals_hourly_grid_ffill_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = silver(spark, source_dir)
+def vitals_hourly_grid_ffill_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    b = silver(spark, source_dir, lake=lake)
     return features.vitals_hourly_grid_ffill(b.get("silver_vitals"), b.get("silver_stays"))
 
 
-def icu_episode_merge_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.icu_episode_merge(silver(spark, source_dir, store=False).get("silver_stays"))
+def icu_episode_merge_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    return quality.icu_episode_merge(silver(spark, source_dir, store=False, lake=lake).get("silver_stays"))
 
 
-def aki_daily_state_transitions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = silver(spark, source_dir)
+def aki_daily_state_transitions_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    b = silver(spark, source_dir, lake=lake)
     return outcomes.aki_daily_state_transitions(b.get("silver_kdigo_labels"), b.get("silver_stays"))
 
 
-def kaplan_meier_aki_onset_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = silver(spark, source_dir)
+def kaplan_meier_aki_onset_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    b = silver(spark, source_dir, lake=lake)
     return outcomes.kaplan_meier_aki_onset(b.get("silver_stays"), _summary(b))
 
 
-def icu_hourly_census_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.icu_hourly_census(silver(spark, source_dir, store=False).get("silver_stays"))
+def icu_hourly_census_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    return quality.icu_hourly_census(silver(spark, source_dir, store=False, lake=lake).get("silver_stays"))
 
 
-def overlapping_stay_windows_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.overlapping_stay_windows(silver(spark, source_dir, store=False).get("silver_stays"))
+def overlapping_stay_windows_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    return quality.overlapping_stay_windows(silver(spark, source_dir, store=False, lake=lake).get("silver_stays"))
 
 
-def lab_window_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def lab_window_coverage_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     raw = RawTables(spark, source_dir)
-    stays = silver(spark, source_dir, store=False).get("silver_stays")
+    stays = silver(spark, source_dir, store=False, lake=lake).get("silver_stays")
     return quality.lab_window_coverage(raw["labevents"], stays)
 
 
-def comorbidity_prevalence_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.comorbidity_prevalence(silver(spark, source_dir, store=False).get("silver_comorbidities"))
+def comorbidity_prevalence_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    return quality.comorbidity_prevalence(silver(spark, source_dir, store=False, lake=lake).get("silver_comorbidities"))
 
 
 def icd_code_frequencies_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -260,8 +267,8 @@ def approx_top_chart_items_job(spark: SparkSession, source_dir: str) -> DataFram
     return approx.top_chart_items(RawTables(spark, source_dir)["chartevents"])
 
 
-def approx_creatinine_median_per_stay_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_creatinine_median_per_stay(silver(spark, source_dir).get("silver_creatinine"))
+def approx_creatinine_median_per_stay_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    return approx.approx_creatinine_median_per_stay(silver(spark, source_dir, lake=lake).get("silver_creatinine"))
 
 
 def approx_daily_active_stays_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -272,15 +279,15 @@ def stay_sample_by_unit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.stay_sample_by_unit(RawTables(spark, source_dir)["encounters"])
 
 
-def aki_risk_logistic_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = silver(spark, source_dir)
+def aki_risk_logistic_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    b = silver(spark, source_dir, lake=lake)
     lake = b.lake
     feats = lake.replace("stay_feature_table", feature_table(b))
     return models.aki_risk_logistic(feats)
 
 
-def stay_phenotype_kmeans_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = silver(spark, source_dir)
+def stay_phenotype_kmeans_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    b = silver(spark, source_dir, lake=lake)
     feats = b.lake.replace("stay_feature_table", feature_table(b))
     return models.stay_phenotype_kmeans(feats)
 
@@ -319,14 +326,14 @@ def full_refresh_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return result.counts
 
 
-def kdigo_labels_partitioned_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = silver(spark, source_dir)
+def kdigo_labels_partitioned_export_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    b = silver(spark, source_dir, lake=lake)
     labels = b.get("silver_kdigo_labels")
     return refresh.kdigo_labels_partitioned_export(labels, b.lake.path("exports", "kdigo_labels_by_month"))
 
 
-def aki_onset_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = silver(spark, source_dir)
+def aki_onset_forecast_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    b = silver(spark, source_dir, lake=lake)
     return models.aki_onset_forecast(
         b.get("silver_stays"), b.get("silver_comorbidities"), b.get("silver_vitals"),
         b.get("silver_creatinine"), b.get("silver_urine_output"), b.get("silver_kdigo_labels"),

@@ -68,9 +68,13 @@ def closure(targets) -> list[str]:
 
 
 class SilverBuilder:
-    """Builds silver tables on demand from a mapping of bronze DataFrames."""
+    """Builds silver tables on demand from a mapping of bronze DataFrames.
 
-    def __init__(self, bronze: Mapping[str, DataFrame], lake: Lakehouse | None = None):
+    With ``reuse``, silver tables that the lakehouse already holds are read, not rebuilt.
+    """
+
+    def __init__(self, bronze: Mapping[str, DataFrame], lake: Lakehouse | None = None, reuse: bool = False):
+        self.reuse = reuse
         self.bronze = bronze
         self.lake = lake
         self.built: dict[str, DataFrame] = {}
@@ -108,6 +112,9 @@ class SilverBuilder:
 
     def get(self, name: str) -> DataFrame:
         if name not in self.built:
+            if self.reuse and self.lake is not None and self.lake.exists(name):
+                self.built[name] = self.lake.table(name)
+                return self.built[name]
             df = self._compute(name)
             if self.lake is not None:
                 df = self.lake.replace(name, df)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.raw import is_missing_path
+
 BATCH = "batch_id"
 
 
@@ -47,11 +49,16 @@ def folder_stream(
 
 
 class BatchLog:
-    """A Parquet folder holding each micro-batch's rows once, keyed by batch id."""
+    """A Parquet folder holding each micro-batch's rows once, keyed by batch id.
+
+    The schema of the logged rows is declared, so a log without rows can be read.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str | T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
+        schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
 
     def write(self, rows: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
         """Store one batch's rows; ``partition_by`` adds partition columns before the batch id."""
@@ -63,14 +70,14 @@ class BatchLog:
             .parquet(self.path)
         )
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame:
-        """All logged rows (with their batch id); an empty frame if nothing was logged."""
+    def read(self) -> DataFrame:
+        """All logged rows with their batch id; no rows if nothing was logged."""
         try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            if schema is None:
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        except AnalysisException as e:
+            if not is_missing_path(e):
                 raise
-            return self.spark.createDataFrame([], schema.add(BATCH, T.LongType()))
+            return self.spark.createDataFrame([], self.schema)
 
 
 def run_available(query_builder, checkpoint: str):

@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import codes as C
 from ..functions.fhir import hour_floor, interval_lit
@@ -88,7 +89,7 @@ def stream_urine_hourly(spark: SparkSession, outputs: DataFrame, log_path: str,
     Every micro-batch adds its own totals per (stay, hour) to the log, so a reading that
     arrives weeks after its hour is still counted; totals are summed when read.
     """
-    log = BatchLog(spark, log_path)
+    log = BatchLog(spark, log_path, "stay_id string, window_start timestamp_ntz, urine_ml double, readings bigint")
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         urine = cohort.silver_urine_output(df).where(F.col("charttime").isNotNull())
@@ -122,7 +123,7 @@ def stream_latest_vitals(
     (time, value) is order-independent, so merging the partials gives the latest reading
     with ties on time taking the larger value.
     """
-    log = BatchLog(spark, log_path)
+    log = BatchLog(spark, log_path, "stay_id string, vital_type string, charttime timestamp_ntz, valuenum double, readings bigint")
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         v = _vitals(df, stays).where(F.col("charttime").isNotNull())
@@ -159,7 +160,7 @@ def stream_vitals_sessions(
     Each batch logs its readings compacted to (stay, time, count). A late reading can join
     or bridge sessions, so sessions are cut from the merged log when read.
     """
-    log = BatchLog(spark, log_path)
+    log = BatchLog(spark, log_path, "stay_id string, charttime timestamp_ntz, readings bigint")
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         v = _vitals(df, stays).where(F.col("charttime").isNotNull())
@@ -205,8 +206,8 @@ def stream_creatinine_alerts(
     Adding rows only lowers window minima, so alerts are never withdrawn and the merged
     alert log keeps the largest rise per (stay, time).
     """
-    history = BatchLog(spark, f"{root}/lab_history")
-    alerts = BatchLog(spark, f"{root}/alerts")
+    history = BatchLog(spark, f"{root}/lab_history", T.StructType([*labs.schema.fields, T.StructField("bucket", T.IntegerType())]))
+    alerts = BatchLog(spark, f"{root}/alerts", "stay_id string, charttime timestamp_ntz, max_rise double")
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         # The history is partitioned by patient bucket, so re-evaluating the touched stays
