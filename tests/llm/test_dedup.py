@@ -62,3 +62,25 @@ def test_near_groups_equal_components_of_all_pairs(spark):
                     root[i] = root[j] = min(root[i], root[j])
     got = group_near_copies(spark.createDataFrame([(i, t, "k", "d") for i, t in enumerate(texts)], SCHEMA))
     assert sorted(map(tuple, got.collect())) == list(enumerate(root))
+
+
+def family(seed):
+    """A text, unlike copies of it, and two copies whose similarity to each other is just 0.8."""
+    rng = random.Random(seed)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(184)]
+
+    def edited(base, places):
+        return [f"e{rng.randrange(10**6)}" if i in places else w for i, w in enumerate(base)]
+
+    base = edited(words, range(10, 40, 10))
+    copies = [edited(base, range(50 + k, 70 + k, 10)) for k in (0, 30)]
+    others = [edited(words, range(10 + k, 160, 30)) for k in range(6)]
+    return [" ".join(text) for text in (*copies, *others, words)]
+
+
+def test_copies_that_only_meet_across_groups(spark):
+    # In this family, the signatures of the two copies agree far less than their texts do.
+    texts = family(433)
+    assert similarity(*texts[:2]) == 0.8
+    got = dict(group_near_copies(spark.createDataFrame([(i, t, "k", "d") for i, t in enumerate(texts)], SCHEMA)).collect())
+    assert got == {i: i for i in range(len(texts))} | {1: 0}
