@@ -6,7 +6,7 @@ import random
 import pytest
 
 from wardlake.llm.exact_dedup import drop_copies, group_copies
-from wardlake.llm.near_dedup import group_near_copies
+from wardlake.llm.near_dedup import drop_near_copies, group_near_copies
 
 SCHEMA = "doc_id long, text string, kept string, digest string"
 
@@ -39,6 +39,14 @@ def test_exact_groups(spark):
     assert left.columns == docs.columns and left.count() == len(set(normal))
 
 
+@pytest.mark.parametrize("operator", [drop_copies, drop_near_copies])
+def test_rows_with_missing_or_repeated_ids(spark, operator):
+    rows = [(None, "first"), (None, "first"), (None, "second"), (1, "third"), (1, "fourth"), (2, "third"), (3, "fifth"), (3, "fifth"), (4, "second")]
+    left = operator(spark.createDataFrame([(i, t, "k", "d") for i, t in rows], SCHEMA))
+    third = 2 if operator is drop_copies else 1
+    assert sorted((r.text, r.doc_id) for r in left.collect()) == [("fifth", 3), ("first", None), ("fourth", 1), ("second", 4), ("third", third)]
+
+
 @pytest.mark.parametrize("operator", [group_copies, group_near_copies])
 def test_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.storage import documents, stored
+from wardlake.llm.storage import documents, numbered, stored
 
 #: Digests on more than one in SHARE rows are found for certain.
 SHARE = 500
@@ -75,9 +75,14 @@ def group_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; only dropped ids meet the texts."""
-    dropped = stored(group_copies(docs).where("not kept").select(F.col("doc_id").alias("_dropped")))
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
+    """One row of each text, the one with the largest doc_id, with all its columns.
+
+    Rows are told apart by their number, so ids may be missing or repeated.
+    """
+    rows = numbered(docs)
+    groups = group_copies(rows.select(F.struct("doc_id", "_row").alias("doc_id"), "text"))
+    dropped = stored(groups.where("not kept").select("doc_id._row"))
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def exact_dedup_query(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -48,6 +48,11 @@ def on_texts(function: Callable, returns: str) -> Callable:
     return F.arrow_udf(function, returns)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df``, stored with a number ``_row`` that tells apart rows without id or with the same."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the folder of ``spark.checkpoint.dir`` and read it back.
 
