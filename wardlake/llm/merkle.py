@@ -128,7 +128,8 @@ def manifest(docs: DataFrame, received: str | None = None) -> DataFrame:
     """
     own = {name: F.col(name) for name in FIELDS}
     theirs = own | {"text": F.col(received or "text")}
-    rows = docs.select("source", "doc_id", leaf(own).alias("digest"), leaf(theirs).alias("received"))
+    # Stored, because sorting reads its input twice.
+    rows = stored(docs.select("source", "doc_id", leaf(own).alias("digest"), leaf(theirs).alias("received")))
     rows = ranked(rows, "source", ["doc_id", "digest"])
     records, sources = build(
         rows.select(F.col("source").alias("group"), "rank", "size", "digest", F.struct("doc_id", "received").alias("load"))
