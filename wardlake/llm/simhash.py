@@ -28,9 +28,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_digest
 
 from wardlake.llm.components import connected_components
+from wardlake.llm.groups import ranges, starts, whole_groups
 from wardlake.llm.storage import documents, on_texts, stored
 
 SHINGLE, SEED, RADIUS = 4, 42, 4
@@ -53,14 +54,13 @@ def fingerprint(text: bytes | None) -> int:
     if not words:
         return 0
     line = b" ".join(words)
-    end = np.cumsum([len(w) + 1 for w in words]) - 1
-    start = np.concatenate([[0], end[:-1] + 1])
-    last = min(SHINGLE, len(words)) - 1
-    spans = list(zip(start[: len(words) - last].tolist(), end[last:].tolist(), strict=True))
+    gaps = np.flatnonzero(np.frombuffer(line, np.uint8) == 32).tolist()
+    starts, ends = [0, *(gap + 1 for gap in gaps)], [*gaps, len(line)]
+    spans = list(zip(starts, ends[min(SHINGLE, len(words)) - 1 :]))
     ones = np.zeros(64, np.int64)
     for i in range(0, len(spans), 1 << 14):
-        hashes = np.array([xxh64_intdigest(line[a:b], SEED) for a, b in spans[i : i + (1 << 14)]], ">u8")
-        ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int64)
+        hashes = b"".join([xxh64_digest(line[a:b], SEED) for a, b in spans[i : i + (1 << 14)]])
+        ones += np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int64)
     return int.from_bytes(np.packbits(2 * ones > len(spans)).tobytes(), "big", signed=True)
 
 
@@ -116,17 +116,15 @@ def _links(rows: pa.Table) -> pa.RecordBatch:
     """Links that join what is near in each shard; the rows hold whole shards, in order."""
     shard, member, bits, ids = (rows[name].to_numpy() for name in _DEALT)
     bits = bits.view(np.uint64)  # of a negative number, numpy counts the bits of its absolute value
-    start = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1]]))
-    size = np.diff(np.append(start, len(shard)))
+    start, size = starts(shard)
     members = np.flatnonzero(member)
     of = np.repeat(np.arange(len(start)), size)[members]
     start, size = start[of], size[of]  # of each member's shard
     root, ends, done = np.arange(len(shard)), np.cumsum(size), 0
     while done < len(members):
         until = max(done + 1, int(np.searchsorted(ends, ends[done] - size[done] + TILE, side="right")))
-        n = size[done:until]
-        left = np.repeat(members[done:until], n)
-        right = np.arange(n.sum()) + np.repeat(start[done:until] - np.cumsum(n) + n, n)
+        left = np.repeat(members[done:until], size[done:until])
+        right = ranges(start[done:until], size[done:until])
         near = np.bitwise_count(bits[left] ^ bits[right]) <= RADIUS
         _merge(root, left[near], right[near])
         done = until
@@ -135,19 +133,8 @@ def _links(rows: pa.Table) -> pa.RecordBatch:
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within the shards of a partition sorted by shard, a few shards at a time."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= ROWS:
-            rows = pa.Table.from_batches(waiting)
-            shard = rows["shard"].to_numpy()
-            whole = int(np.searchsorted(shard, shard[-1]))  # the last shard may go on
-            if whole:
-                yield _links(rows.slice(0, whole))
-            waiting = rows.slice(whole).combine_chunks().to_batches()
-    if waiting:
-        yield _links(pa.Table.from_batches(waiting))
+    """Links within the shards of a partition sorted by shard."""
+    return map(_links, whole_groups(batches, "shard", ROWS))
 
 
 def _near(entries: DataFrame) -> DataFrame:
