@@ -46,9 +46,11 @@ def test_period_parsing(spark):
     enc = spark.createDataFrame([
         ("s1", "{'reference': 'Patient/p1'}", "{'start': '2150-03-01T10:00:00-05:00', 'end': '2150-03-02T10:00:00-05:00'}"),
         ("s2", "{'reference': 'Patient/p2', 'display': 'x'}", "{'start': '2150-03-01T10:00:00'}"),
+        ("s3", "{'reference': 'Patient/p3'}", "{'start': '2150-03-01T10:00:00-05', 'end': '2150-03-01T10:00:00.5+01'}"),
     ], "id string, subject string, period string")
     rows = {r.stay_id: r for r in encounters_flatten(enc).collect()}
     assert rows["s1"].intime == dt.datetime(2150, 3, 1, 15) and rows["s1"].outtime == dt.datetime(2150, 3, 2, 15)
+    assert rows["s3"].intime == dt.datetime(2150, 3, 1, 15) and rows["s3"].outtime == dt.datetime(2150, 3, 1, 9, 0, 0, 500000)
     assert rows["s2"].outtime is None and rows["s2"].patient_id == "p2, display: x"
 
 

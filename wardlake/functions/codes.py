@@ -88,3 +88,21 @@ SILVER_TABLES = (
 # Hash buckets of stay ids for incrementally maintained tables: a batch rewrites only the
 # buckets of the stays it touches. Size it so one bucket holds a few hundred MB.
 KDIGO_BUCKETS = 64
+
+# Severity stages of kidney injury: ratios to the lowest creatinine of a week, a creatinine
+# in mg/dL, and a urine output in mL per kg and hour.
+STAGE_2_RATIO = 2.0
+STAGE_3_RATIO = 3.0
+STAGE_3_CREATININE = 4.0
+STAGE_3_URINE_RATE = 0.3
+
+# Outcomes count deaths since admission and returns since discharge.
+DEATH_WINDOW = timedelta(days=30)
+RETURN_WINDOW = timedelta(days=7)
+
+# How units are written, in lower case and with u for micro, and what turns a value into mg/dL
+# of creatinine or mL of urine: first a factor, then a divisor. One mg/dL is 88.4 umol/L.
+STANDARD_UNITS = {
+    "creatinine": {"mg/dl": (1.0, 1.0), "umol/l": (1.0, 88.4), "mmol/l": (1000.0, 88.4)},
+    "urine": {"ml": (1.0, 1.0), "l": (1000.0, 1.0)},
+}

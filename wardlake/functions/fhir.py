@@ -48,14 +48,14 @@ def quoted_after(c: Column | str, key: str) -> Column:
     return _extract_or_null(_col(c), rf"'{key}':\s*'([^']+)'")
 
 
-# A zone offset written right after the seconds (or their fraction): Z, +hh:mm, -hhmm.
-_OFFSET = r"(?<=:\d\d|:\d\d\.\d{1,9})\s*(Z|([+-])(\d\d):?(\d\d))\s*$"
+# A zone offset written right after the seconds (or their fraction): Z, +hh:mm, -hhmm, +hh.
+_OFFSET = r"(?<=:\d\d|:\d\d\.\d{1,9})\s*(Z|([+-])(\d\d)(?::?(\d\d))?)\s*$"
 
 
 def parse_time(c: Column | str) -> Column:
     """Read a time text as a zone-free timestamp in UTC wall time.
 
-    A trailing offset (``Z``, ``+00:00``, ``-05:00`` or ``-0500``) is applied, so
+    A trailing offset (``Z``, ``+00:00``, ``-05:00``, ``-0500`` or ``-05``) is applied, so
     ``2150-03-01T10:00:00-05:00`` gives ``2150-03-01 15:00:00``; text without an offset is
     taken as written and fractional seconds are kept. Invalid text gives NULL, and so does a year or month alone. The result
     does not depend on the session time zone.
@@ -69,7 +69,7 @@ def parse_time(c: Column | str) -> Column:
     sign = F.when(F.regexp_extract(c, _OFFSET, 2) == "-", -1).otherwise(1)
     minutes = (
         F.regexp_extract(c, _OFFSET, 3).try_cast("int") * 60
-        + F.regexp_extract(c, _OFFSET, 4).try_cast("int")
+        + F.coalesce(F.regexp_extract(c, _OFFSET, 4).try_cast("int"), F.lit(0))
     )
     shift = F.coalesce(sign * minutes, F.lit(0))
     # Local time minus its offset is UTC: 10:00-05:00 is 15:00 UTC. Interval arithmetic

@@ -14,9 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import codes as C
-from ..functions.fhir import contains_any, interval_lit, quantity_value, reference_id, parse_time
-from ..functions.fhir import starts_with_any
-from .flatten import events_flatten
+from ..functions.fhir import (
+    contains_any,
+    interval_lit,
+    parse_time,
+    quantity_value,
+    quoted_after,
+    reference_id,
+    starts_with_any,
+)
+from .flatten import conditions_flatten, events_flatten
 from .intervals import interval_join
 
 
@@ -157,8 +164,9 @@ def silver_vitals(classified: DataFrame, stays: DataFrame, lookback: timedelta =
     )
 
 
-def comorbidity_flags(conditions_flat: DataFrame, rules=C.ICD_RULES) -> DataFrame:
-    """Per-row 0/1 history flags from ICD-9/ICD-10 prefixes (case-sensitive, dots kept)."""
+def comorbidity_flags(conditions_flat: DataFrame, rules=C.ICD_RULES, *also: str) -> DataFrame:
+    """Per-row 0/1 history flags from ICD-9/ICD-10 prefixes (case-sensitive, dots kept), with
+    the patient and any other columns named."""
     system = F.col("icd_system")
     code = F.col("icd_code")
     is9 = system.endswith(C.ICD9_SUFFIX)
@@ -167,7 +175,7 @@ def comorbidity_flags(conditions_flat: DataFrame, rules=C.ICD_RULES) -> DataFram
     for flag, p9, p10 in rules:
         hit = (is9 & starts_with_any(code, p9)) | (is10 & starts_with_any(code, p10))
         flags.append(F.when(hit, F.lit(1)).otherwise(F.lit(0)).alias(flag))
-    return conditions_flat.select("patient_id", *flags)
+    return conditions_flat.select("patient_id", *also, *flags)
 
 
 def silver_comorbidities(conditions_flat: DataFrame, rules=C.ICD_RULES) -> DataFrame:
@@ -175,3 +183,23 @@ def silver_comorbidities(conditions_flat: DataFrame, rules=C.ICD_RULES) -> DataF
     per_row = comorbidity_flags(conditions_flat, rules)
     names = [r[0] for r in rules]
     return per_row.groupBy("patient_id").agg(*[F.max(n).cast("int").alias(n) for n in names])
+
+
+def comorbidities_before_stay(stays: DataFrame, conditions: DataFrame, admissions: DataFrame, rules=C.ICD_RULES) -> DataFrame:
+    """History flags of each stay from hospital admissions that ended before it began.
+
+    A flag holds from the end of the first admission with a matching diagnosis on, so each
+    patient needs only that time per flag. Diagnoses without a known end of admission, and
+    stays without patient or admission time, give 0.
+    """
+    names = [r[0] for r in rules]
+    coded = conditions_flatten(conditions, reference_id("encounter").alias("admission_id"))
+    flags = comorbidity_flags(coded, rules, "admission_id")
+    matched = flags.where(F.greatest(*names) == 1).groupBy("patient_id", "admission_id").agg(*(F.max(n).alias(n) for n in names))
+    texts = admissions.select(F.col("id").cast("string").alias("admission_id"), quoted_after("period", "end").alias("__end"))
+    ends = texts.select("admission_id", parse_time("__end").alias("ended")).where(F.col("ended").isNotNull())
+    since = matched.join(ends, "admission_id").groupBy("patient_id").agg(
+        *(F.min(F.when(F.col(n) == 1, F.col("ended"))).alias(n) for n in names)
+    )
+    known = [F.when(F.col(n) <= F.col("intime"), 1).otherwise(0).alias(n) for n in names]
+    return stays.select("stay_id", "patient_id", "intime").join(since, "patient_id", "left").select("stay_id", *known)

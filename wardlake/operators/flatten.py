@@ -7,7 +7,7 @@ down into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.fhir import (
@@ -75,10 +75,11 @@ def observations_flatten(
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def conditions_flatten(conditions: DataFrame) -> DataFrame:
-    """patient_id plus the first coding's system and code, as written."""
+def conditions_flatten(conditions: DataFrame, *also: Column) -> DataFrame:
+    """patient_id plus the first coding's system and code, as written, and any other columns."""
     return conditions.select(
         reference_id("subject").alias("patient_id"),
         coding_system("code").alias("icd_system"),
         coding_code("code").alias("icd_code"),
+        *also,
     )

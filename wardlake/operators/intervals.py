@@ -157,6 +157,62 @@ def attach_by_chunk(rows: DataFrame, attrs: DataFrame, key: str, how: str = "lef
     return rows.join(keyed, [key, _CHUNK], how)
 
 
+def carry(
+    df: DataFrame,
+    key: str,
+    time: str,
+    values: dict[str, str],
+    backward: bool = False,
+    span: timedelta = timedelta(days=30),
+) -> DataFrame:
+    """Add the latest non-NULL value of columns at or before each row's time, per ``key``.
+
+    ``values`` maps an output column to its input column. With ``backward`` it is the next
+    non-NULL value strictly after the row's time. Times must be unique within a key.
+
+    The pass is split into blocks of ``span``: rows are ordered within (key, block), and what
+    earlier (or later) blocks leave comes from a summary with one row per key and block.
+    """
+    block = F.floor(_day(F.col(time)) / F.lit(max(1, span.days)))
+    rows = df.withColumn("__block", block)
+    order = F.desc if backward else F.asc
+    inside = Window.partitionBy(key, "__block").orderBy(order(time)).rowsBetween(Window.unboundedPreceding, -1 if backward else 0)
+    before = Window.partitionBy(key).orderBy(order("__block")).rowsBetween(Window.unboundedPreceding, -1)
+    edge = F.min_by if backward else F.max_by
+    left = rows.groupBy(key, "__block").agg(
+        *(edge(F.col(c), F.when(F.col(c).isNotNull(), F.col(time))).alias(f"__last_{out}") for out, c in values.items())
+    )
+    left = left.select(
+        key, "__block", *(F.last(f"__last_{out}", ignorenulls=True).over(before).alias(f"__left_{out}") for out in values)
+    )
+    found = rows.select("*", *(F.last(c, ignorenulls=True).over(inside).alias(f"__in_{out}") for out, c in values.items()))
+    return found.join(left, [key, "__block"], "left").select(
+        *df.columns, *(F.coalesce(f"__in_{out}", f"__left_{out}").alias(out) for out in values)
+    )
+
+
+def merge_intervals(df: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
+    """Join intervals of the same keys that overlap or touch: keys, start, end and ``merged``,
+    the number of intervals in each.
+
+    Keys and bounds must not be NULL, nor an end lie before its start. Intervals are merged
+    within the day they start on first, then the pieces that are left, so a key with very many
+    short intervals is spread over its days.
+    """
+
+    def merged(rows: DataFrame, by: list[str]) -> DataFrame:
+        order = Window.partitionBy(*by).orderBy(start, end)
+        reach = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+        cut = rows.withColumn("__cut", F.when(F.col(start) <= reach, 0).otherwise(1))
+        run = F.sum("__cut").over(order.rowsBetween(Window.unboundedPreceding, 0))
+        return cut.withColumn("__run", run).groupBy(*by, "__run").agg(
+            F.min(start).alias(start), F.max(end).alias(end), F.sum("merged").alias("merged")
+        ).drop("__run")
+
+    rows = df.select(*keys, start, end, F.lit(1).cast("bigint").alias("merged"), _day(F.col(start)).alias("__day"))
+    return merged(merged(rows, [*keys, "__day"]).drop("__day"), keys)
+
+
 def sessionize(df: DataFrame, key: str, time: str, gap: timedelta, weight: str | None = None) -> DataFrame:
     """Group each key's times into sessions: consecutive distinct times less than ``gap``
     apart share a session; a gap of exactly ``gap`` or more starts a new one.

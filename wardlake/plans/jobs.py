@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, cohort, features, kidney, models, outcomes, quality
+from ..operators import approx, cohort, features, kidney, models, outcomes, quality, severity, stay_hours
 from ..operators.flatten import (
     conditions_flatten,
     encounters_flatten,
@@ -18,6 +18,8 @@ from ..operators.flatten import (
     observations_flatten,
     patients_flatten,
 )
+from ..operators.medications import silver_medications
+from ..operators.units import measurements_in_standard_units
 from ..sources.lakehouse import Lakehouse
 from ..sources.raw import RawTables
 from . import bronze, refresh
@@ -338,3 +340,54 @@ def aki_onset_forecast_job(spark: SparkSession, source_dir: str, lake: Lakehouse
         b.get("silver_stays"), b.get("silver_comorbidities"), b.get("silver_vitals"),
         b.get("silver_creatinine"), b.get("silver_urine_output"), b.get("silver_kdigo_labels"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Severity, history and hourly state of stays; medications and units.
+# ---------------------------------------------------------------------------
+
+
+def _history(b: SilverBuilder, raw: RawTables) -> DataFrame:
+    return cohort.comorbidities_before_stay(b.get("silver_stays"), raw["conditions"], raw["admissions"])
+
+
+def comorbidities_before_stay_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    return _history(silver(spark, source_dir, store=False, lake=lake), RawTables(spark, source_dir))
+
+
+def kdigo_labels_by_stay_hour_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    b = silver(spark, source_dir, lake=lake)
+    return stay_hours.kdigo_labels_by_stay_hour(b.get("silver_kdigo_labels"), b.get("silver_stays"))
+
+
+def _stages(b: SilverBuilder) -> DataFrame:
+    return severity.aki_severity_stages(b.get("silver_stays"), b.get("silver_creatinine"), b.get("silver_urine_output"))
+
+
+def aki_severity_stages_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    return _stages(silver(spark, source_dir, lake=lake))
+
+
+def outcomes_by_aki_stage_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    b = silver(spark, source_dir, lake=lake)
+    return severity.outcomes_by_aki_stage(b.get("silver_stays"), _stages(b), RawTables(spark, source_dir)["patients"])
+
+
+def gold_stay_hours_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    b = silver(spark, source_dir, lake=lake)
+    grid = features.vitals_hourly_grid_ffill(b.get("silver_vitals"), b.get("silver_stays"))
+    gold = stay_hours.gold_stay_hours(
+        grid, b.get("silver_stays"), b.get("silver_creatinine"), b.get("silver_urine_output"),
+        b.get("silver_kdigo_labels"), _history(b, RawTables(spark, source_dir)),
+    )
+    return b.lake.replace("gold_stay_hours", gold)
+
+
+def silver_medications_job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    lake = lake or Lakehouse.create(spark)
+    return lake.replace("silver_medications", silver_medications(RawTables(spark, source_dir)["medications"]))
+
+
+def measurements_in_standard_units_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return measurements_in_standard_units(raw["labevents"], raw["outputevents"], raw["outside_results"])
