@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag
 from tests.test_edge_cases import event, stays_df
@@ -30,11 +31,11 @@ def stays(spark):
 def test_second_report_reads_the_stored_tables(spark, sf001):
     lake = Lakehouse.create(spark)
     first = bag(jobs.aki_episodes_job(spark, sf001, lake=lake).collect())
-    versions = lake._versions()
+    versions = lake.versions()
     assert "silver_kdigo_labels" in versions
     assert bag(jobs.aki_episodes_job(spark, sf001, lake=lake).collect()) == first
     jobs.creatinine_daily_stats_job(spark, sf001, lake=lake).collect()
-    assert lake._versions() == versions
+    assert lake.versions() == versions
 
 
 def test_streams_without_matches_return_no_rows(spark, stays, tmp_path):
@@ -76,13 +77,19 @@ def test_hourly_census_counts_every_hour(spark):
 
 
 def test_refresh_from_csv_equals_refresh_from_parquet(spark, sf001, tmp_path):
+    """Fields hold quotes, commas, line breaks and empty text, as free text in exports does."""
+    raw, csv = tmp_path / "raw", tmp_path / "csv"
+    odd = F.when(F.col("id") > "8", F.lit('two\nlines, "quoted"')).when(F.col("id") > "5", F.lit(""))
     for path in source_manifest(sf001).values():
-        if os.path.exists(path):
-            name = os.path.basename(path).replace(".parquet", ".csv")
-            spark.read.parquet(path).write.csv(str(tmp_path / name), header=True, quote='"', escape='"')
-    parquet, csv = Lakehouse.create(spark), Lakehouse.create(spark)
-    full_refresh(spark, source_manifest(sf001), parquet)
+        name = os.path.basename(path).removesuffix(".parquet")
+        spark.read.parquet(path).withColumn("remark", odd).write.parquet(f"{raw}/{name}.parquet")
+        spark.read.parquet(f"{raw}/{name}.parquet").write.csv(
+            f"{csv}/{name}.csv", header=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
+    from_parquet, from_csv = Lakehouse.create(spark), Lakehouse.create(spark)
+    full_refresh(spark, source_manifest(str(raw)), from_parquet)
+    as_text = lambda df: bag(df.select([F.col(c).cast("string") for c in df.columns]).collect())
     for _ in range(2):
-        full_refresh(spark, source_manifest(str(tmp_path), "csv"), csv, multi_line=False)
-        for table in parquet.tables("silver_"):
-            assert bag(csv.table(table).collect()) == bag(parquet.table(table).collect()), table
+        full_refresh(spark, source_manifest(str(csv), "csv"), from_csv)
+        for table in from_parquet.tables():
+            assert as_text(from_csv.table(table)) == as_text(from_parquet.table(table)), table

@@ -1,8 +1,9 @@
-"""Command line: ``python -m wardlake refresh --source DIR [--format csv] [--database NAME]``.
+"""Command line: ``python -m wardlake refresh|tables|export [--database NAME]``.
 
-Runs the bronze ingest and the silver build on the raw exports of one folder, storing the
-tables in a catalog database under the shared folder of ``spark.checkpoint.dir``, and
-prints each stored table's row count and the elapsed time.
+``refresh`` runs the bronze ingest and the silver build on the raw exports of one folder and
+stores the tables in a catalog database under the shared folder of ``spark.checkpoint.dir``.
+``tables`` and ``export`` open the tables that an earlier process has stored: the first counts
+their rows, the second writes the bronze tables out for review.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from .plans.bronze import source_manifest
+from .plans.bronze import bronze_review_export, source_manifest
 from .plans.refresh import full_refresh
 from .sources.lakehouse import Lakehouse
 
@@ -23,19 +24,27 @@ def main(argv=None) -> None:
     run = sub.add_parser("refresh", help="bronze ingest then silver build")
     run.add_argument("--source", required=True, help="folder of raw exports named <table>.<format>")
     run.add_argument("--format", default="csv", choices=["csv", "parquet"])
-    run.add_argument("--database", default="wardlake", help="catalog database for the stored tables")
     run.add_argument(
         "--single-line", action="store_true", help="no CSV field holds a line break, so large files can be split"
     )
+    tables = sub.add_parser("tables", help="row counts of the stored tables")
+    export = sub.add_parser("export", help="write the stored bronze tables as CSV for review")
+    export.add_argument("--out", required=True, help="folder to write to, one dataset per table")
+    for command in (run, tables, export):
+        command.add_argument("--database", default="wardlake", help="catalog database of the stored tables")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
 
-    spark = SparkSession.builder.appName("wardlake-refresh").getOrCreate()
+    spark = SparkSession.builder.appName(f"wardlake-{args.command}").getOrCreate()
     lake = Lakehouse.create(spark, database=args.database)
-    result = full_refresh(spark, source_manifest(args.source, args.format), lake, multi_line=not args.single_line)
-    for row in result.counts.collect():
-        print(f"{row.layer}\t{row.table_name}\t{row.row_count}")
-    print(f"elapsed {result.elapsed_seconds:.2f} s")
+    if args.command == "refresh":
+        result = full_refresh(spark, source_manifest(args.source, args.format), lake, multi_line=not args.single_line)
+        rows = result.counts.collect()
+        print(f"elapsed {result.elapsed_seconds:.2f} s")
+    else:
+        rows = (lake.row_counts() if args.command == "tables" else bronze_review_export(lake, args.out)).collect()
+    for row in rows:
+        print("\t".join(map(str, row)))
 
 
 if __name__ == "__main__":

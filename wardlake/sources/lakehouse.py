@@ -1,22 +1,28 @@
 """Stored tables: a catalog database whose files live in the cluster's shared folder.
 
-Every write of a table makes a new version in a folder of its own, and the catalog is
-pointed at it only once it is complete. So a stop at any time leaves the last complete
-version, and a later process that opens the same lakehouse finds it again, even where the
-catalog itself was not kept. Earlier versions stay on disk for their readers; a deployment
-deletes them by age. Later jobs read the stored table back, which cuts the lineage of long
-plans. Files go under the shared folder named by the session's
-``spark.checkpoint.dir`` so every executor can reach them; each lakehouse is a database of
-its own so concurrent runs do not collide.
+Every write of a table makes a new version in a folder of its own. Which version of each table
+counts is said by a manifest, a small file written last that names one version of every table.
+So tables written together switch together, a stop at any time leaves the last complete set,
+and a later process that opens the same folder finds that set, even where the catalog itself
+was not kept. One process writes at a time; others may read meanwhile, because versions stay
+until they are removed.
+
+Later jobs read the stored table back, which cuts the lineage of long plans. Files go under
+the shared folder named by the session's ``spark.checkpoint.dir`` so every executor can reach
+them; each lakehouse is a database of its own so concurrent runs do not collide.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 import tempfile
+import threading
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,25 +65,102 @@ class Lakehouse:
         self.spark = spark
         self.database = database
         self.root = root.rstrip("/")
+        self._lock = threading.RLock()
+        self._written: set[str] = set()
+        self._pending: dict[str, dict[str, str]] | None = None
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'"
         )
-        for table, version in self._versions().items():
-            if not self.exists(table):
-                self._point(table, version)
+        self._named = self._last_manifest() or self._complete_versions()
+        for table in self._named:
+            self._point(table)
 
-    def _versions(self) -> dict[str, str]:
-        """The last complete version of every table in the folder."""
+    def _files(self, pattern: str) -> list:
+        """Paths below the folder that match, in order of their names."""
         context = self.spark.sparkContext
-        done = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/*/v*/_SUCCESS")
-        found = done.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(done) or []
-        versions = sorted(str(f.getPath().getParent().toString()) for f in found)
-        return {version.split("/")[-2]: version for version in versions}
+        path = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{pattern}")
+        found = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path) or []
+        return sorted((f.getPath() for f in found), key=lambda p: p.toString())
 
-    def _point(self, table: str, version: str, schema: StructType | None = None) -> None:
+    def _last_manifest(self) -> dict[str, dict[str, str]]:
+        """The newest manifest that was written to its end."""
+        context = self.spark.sparkContext
+        for path in reversed(self._files("_manifests/*.json")):
+            stream = path.getFileSystem(context._jsc.hadoopConfiguration()).open(path)
+            try:
+                return json.loads(context._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            except json.JSONDecodeError:
+                log.warning("%s is incomplete; using the one before", path.toString())
+            finally:
+                stream.close()
+        return {}
+
+    def _complete_versions(self) -> dict[str, dict[str, str]]:
+        """The last complete version of every table in a folder without manifests."""
+        done = [path.getParent() for path in self._files("*/v*/_SUCCESS")]
+        return {
+            version.getParent().getName(): {"version": version.getName(), "schema": self.spark.read.parquet(version.toString()).schema.json()}
+            for version in done
+        }
+
+    def _commit(self, tables: dict[str, dict[str, str]]) -> None:
+        """Name these versions, and those of all other tables as before."""
+        context = self.spark.sparkContext
+        named = self._named | tables
+        path = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_manifests/{time.time_ns():020d}.json")
+        out = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path, False)
+        out.write(json.dumps(named).encode())
+        out.close()
+        self._named = named
+
+    def _path(self, table: str, version: str) -> str:
+        return f"{self.root}/{table}/{version}"
+
+    def _point(self, table: str, entry: dict[str, str] | None = None) -> None:
+        """Let the catalog read a table from the given version, or else from the named one."""
+        entry = entry or self._named.get(table)
         self.drop(table)
-        schema = schema or self.spark.read.parquet(version).schema
-        self.spark.catalog.createTable(self.name(table), path=version, source="parquet", schema=schema)
+        if entry:
+            schema = StructType.fromJson(json.loads(entry["schema"]))
+            self.spark.catalog.createTable(self.name(table), path=self._path(table, entry["version"]), source="parquet", schema=schema)
+
+    def versions(self) -> dict[str, str]:
+        """The folder that each table is read from by whoever opens the lakehouse now."""
+        return {table: self._path(table, entry["version"]) for table, entry in self._named.items()}
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Tables stored inside the block take effect for others all at once, at its end.
+
+        This process reads them at once. If the block fails, it returns to the former ones.
+        """
+        if self._pending is not None:  # inside another block, which ends later
+            yield
+            return
+        self._pending = {}
+        try:
+            yield
+            if self._pending:
+                self._commit(self._pending)
+        except BaseException:
+            for table in self._pending:
+                self._point(table)
+            raise
+        finally:
+            self._pending = None
+
+    def remove_replaced(self) -> list[str]:
+        """Delete the versions that this object has written and replaced since.
+
+        Nothing may be reading them any more. Versions of other processes are left alone.
+        """
+        context = self.spark.sparkContext
+        gone = sorted(self._written - set(self.versions().values()) - {self._path(t, e["version"]) for t, e in (self._pending or {}).items()})
+        for version in gone:
+            path = context._jvm.org.apache.hadoop.fs.Path(version)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            self._written.discard(version)
+        return gone
 
     @classmethod
     def create(cls, spark: SparkSession, database: str | None = None, root: str | None = None):
@@ -101,9 +184,15 @@ class Lakehouse:
     def replace(self, table: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as ``table``, replacing any older version, and return the stored table."""
         self.name(table)  # checks the name before anything is written
-        version = f"{self.root}/{table}/v{time.time_ns():020d}"
-        df.write.parquet(version)
-        self._point(table, version, df.schema)
+        entry = {"version": f"v{time.time_ns():020d}", "schema": df.schema.json()}
+        df.write.parquet(self._path(table, entry["version"]))
+        with self._lock:
+            self._written.add(self._path(table, entry["version"]))
+            if self._pending is None:
+                self._commit({table: entry})
+            else:
+                self._pending[table] = entry
+            self._point(table, entry)
         return self.table(table)
 
     def drop(self, table: str) -> None:
