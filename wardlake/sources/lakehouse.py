@@ -56,6 +56,14 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list:
+    """Paths on the shared file system that match, in order of their names."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted((f.getPath() for f in found), key=lambda p: p.toString())
+
+
 class Lakehouse:
     """A catalog database holding the bronze and silver tables of one deployment."""
 
@@ -77,10 +85,7 @@ class Lakehouse:
 
     def _files(self, pattern: str) -> list:
         """Paths below the folder that match, in order of their names."""
-        context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{pattern}")
-        found = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path) or []
-        return sorted((f.getPath() for f in found), key=lambda p: p.toString())
+        return matching_paths(self.spark, f"{self.root}/{pattern}")
 
     def _last_manifest(self) -> dict[str, dict[str, str]]:
         """The newest manifest that was written to its end."""

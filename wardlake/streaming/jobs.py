@@ -21,7 +21,7 @@ from ..operators import cohort, kidney
 from ..operators.intervals import interval_join, sessionize
 from ..plans.incremental import IncrementalKdigo, stay_bucket, stay_bucket_of_ref
 from ..sources.lakehouse import row_counts
-from .core import BatchLog, folder_stream, run_available
+from .core import MERGE_AFTER, BatchLog, folder_stream, run_available
 
 SOURCE = "__source"
 
@@ -79,17 +79,21 @@ def stream_dedup(
 
 
 # ---------------------------------------------------------------------------
-# Running aggregates: per-batch partials in a batch log, merged when read.
+# Running aggregates: per-batch partials in a batch log, merged when read. The log joins
+# old batches by the same aggregates once ``merge_after`` of them have gathered.
 # ---------------------------------------------------------------------------
 
 
-def stream_urine_hourly(spark: SparkSession, outputs: DataFrame, log_path: str, checkpoint: str) -> DataFrame:
+def stream_urine_hourly(
+    spark: SparkSession, outputs: DataFrame, log_path: str, checkpoint: str, merge_after: int = MERGE_AFTER
+) -> DataFrame:
     """Hourly urine totals per stay in tumbling one-hour event-time windows.
 
     Every micro-batch adds its own totals per (stay, hour) to the log, so a reading that
     arrives weeks after its hour is still counted; totals are summed when read.
     """
-    log = BatchLog(spark, log_path, "stay_id string, window_start timestamp_ntz, urine_ml double, readings bigint")
+    schema = "stay_id string, window_start timestamp_ntz, urine_ml double, readings bigint"
+    log = BatchLog(spark, log_path, schema, urine_hourly_totals, merge_after=merge_after)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         urine = cohort.silver_urine_output(df).where(F.col("charttime").isNotNull())
@@ -115,7 +119,8 @@ def _vitals(df: DataFrame, stays: DataFrame) -> DataFrame:
 
 
 def stream_latest_vitals(
-    spark: SparkSession, chart: DataFrame, lab: DataFrame, stays: DataFrame, log_path: str, checkpoint: str
+    spark: SparkSession, chart: DataFrame, lab: DataFrame, stays: DataFrame, log_path: str, checkpoint: str,
+    merge_after: int = MERGE_AFTER,
 ) -> DataFrame:
     """Latest reading of each vital type per stay; older late arrivals never replace it.
 
@@ -123,26 +128,27 @@ def stream_latest_vitals(
     (time, value) is order-independent, so merging the partials gives the latest reading
     with ties on time taking the larger value.
     """
-    log = BatchLog(spark, log_path, "stay_id string, vital_type string, charttime timestamp_ntz, valuenum double, readings bigint")
+    schema = "stay_id string, vital_type string, last_time timestamp_ntz, last_value double, readings bigint"
+    log = BatchLog(spark, log_path, schema, latest_vitals_merge, merge_after=merge_after)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         v = _vitals(df, stays).where(F.col("charttime").isNotNull())
-        part = v.groupBy("stay_id", "vital_type").agg(
-            F.max(F.struct("charttime", "valuenum")).alias("last"), F.count(F.lit(1)).alias("readings")
-        ).select("stay_id", "vital_type", "last.charttime", "last.valuenum", "readings")
-        log.write(part, batch_id)
+        readings = v.select(
+            "stay_id", "vital_type", F.col("charttime").alias("last_time"), F.col("valuenum").alias("last_value"),
+            F.lit(1).alias("readings"),
+        )
+        log.write(latest_vitals_merge(readings), batch_id)
 
     run_available(tagged_union({"chart": chart, "lab": lab}).writeStream.foreachBatch(per_batch), checkpoint)
     return latest_vitals_merge(log.read())
 
 
 def latest_vitals_merge(log_rows: DataFrame) -> DataFrame:
-    best = F.max(F.struct("charttime", "valuenum"))
+    best = F.max(F.struct("last_time", "last_value"))
     return log_rows.groupBy("stay_id", "vital_type").agg(
         best.alias("last"), F.sum("readings").cast("bigint").alias("readings")
     ).select(
-        "stay_id", "vital_type", F.col("last.charttime").alias("last_time"),
-        F.col("last.valuenum").alias("last_value"), "readings",
+        "stay_id", "vital_type", "last.last_time", "last.last_value", "readings"
     )
 
 
@@ -154,22 +160,28 @@ def stream_vitals_sessions(
     log_path: str,
     checkpoint: str,
     gap: timedelta = timedelta(hours=2),
+    merge_after: int = MERGE_AFTER,
 ) -> DataFrame:
     """Charting sessions per stay: readings less than ``gap`` apart form one session.
 
     Each batch logs its readings compacted to (stay, time, count). A late reading can join
     or bridge sessions, so sessions are cut from the merged log when read.
     """
-    log = BatchLog(spark, log_path, "stay_id string, charttime timestamp_ntz, readings bigint")
+    schema = "stay_id string, charttime timestamp_ntz, readings bigint"
+    log = BatchLog(spark, log_path, schema, readings_per_time, merge_after=merge_after)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         v = _vitals(df, stays).where(F.col("charttime").isNotNull())
-        log.write(v.groupBy("stay_id", "charttime").agg(F.count(F.lit(1)).alias("readings")), batch_id)
+        log.write(readings_per_time(v.withColumn("readings", F.lit(1))), batch_id)
 
     run_available(tagged_union({"chart": chart, "lab": lab}).writeStream.foreachBatch(per_batch), checkpoint)
     return vitals_sessions(log.read(), gap)
 
 
+def readings_per_time(log_rows: DataFrame) -> DataFrame:
+    return log_rows.groupBy("stay_id", "charttime").agg(F.sum("readings").cast("bigint").alias("readings"))
+
+
 def vitals_sessions(readings: DataFrame, gap: timedelta = timedelta(hours=2)) -> DataFrame:
     s = sessionize(readings, "stay_id", "charttime", gap, weight="readings")
     return s.select(
@@ -197,7 +209,7 @@ def touched_stays(labs: DataFrame, stays: DataFrame) -> DataFrame:
 
 def stream_creatinine_alerts(
     spark: SparkSession, labs: DataFrame, stays: DataFrame, root: str, checkpoint: str,
-    buckets: int = C.KDIGO_BUCKETS,
+    buckets: int = C.KDIGO_BUCKETS, merge_after: int = MERGE_AFTER,
 ) -> DataFrame:
     """Alerts (stay, time) where creatinine rose >= 0.3 mg/dL within 48 hours.
 
@@ -206,18 +218,20 @@ def stream_creatinine_alerts(
     Adding rows only lowers window minima, so alerts are never withdrawn and the merged
     alert log keeps the largest rise per (stay, time).
     """
-    history = BatchLog(spark, f"{root}/lab_history", T.StructType([*labs.schema.fields, T.StructField("bucket", T.IntegerType())]))
-    alerts = BatchLog(spark, f"{root}/alerts", "stay_id string, charttime timestamp_ntz, max_rise double")
+    kept = T.StructType([*labs.schema.fields, T.StructField("bucket", T.IntegerType())])
+    history = BatchLog(spark, f"{root}/lab_history", kept, partition_by=("bucket",), merge_after=merge_after)
+    schema = "stay_id string, charttime timestamp_ntz, max_rise double"
+    alerts = BatchLog(spark, f"{root}/alerts", schema, creatinine_alerts_merge, merge_after=merge_after)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         # The history is partitioned by patient bucket, so re-evaluating the touched stays
         # reads only the buckets of their patients.
-        history.write(df.withColumn("bucket", stay_bucket_of_ref("subject", buckets)), batch_id, ("bucket",))
+        history.write(df.withColumn("bucket", stay_bucket_of_ref("subject", buckets)), batch_id)
         affected = touched_stays(df, stays)
         wanted = [r["b"] for r in affected.select(stay_bucket("patient_id", buckets).alias("b")).distinct().collect()]
         if not wanted:
             return
-        past = history.read().where(F.col("bucket").isin(wanted)).drop("batch_id", "bucket")
+        past = history.read().where(F.col("bucket").isin(wanted)).drop("bucket")
         creat = cohort.silver_creatinine(past, affected)
         rises = kidney.creatinine_rises(creat)
         found = rises.where(F.col("criteria_absolute_spike")).groupBy("stay_id", "charttime").agg(
