@@ -9,7 +9,7 @@ probability of every node. All parameters are counted on labelled pages.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import chain
@@ -26,14 +26,16 @@ SAMPLE = 1000
 _INLINE = set("a abbr b big cite code em font i kbd label mark q s samp small span strong sub sup time tt u var".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _SILENT = set("script style template noscript".split())
-_LABEL = "data-label"
+_LABEL = "data-is-content"
 
 
 class Page(HTMLParser):
     """The block elements of a page in page order, and its runs of text.
 
-    Node i has parents[i] < i, tags[i], features(i) and labels[i] (from the closest ``data-label``).
-    A run is the text between two block boundaries, with the node it lies in.
+    Node i has parents[i] < i, tags[i], features(i) and labels[i] (from the closest element with
+    a ``data-is-content`` of 0 or 1; only training reads them). A run is the text between two
+    block boundaries, with the node it lies in. The time taken grows with the length of the page
+    alone, also if thousands of elements are never closed.
     """
 
     def __init__(self, html: str):
@@ -42,59 +44,63 @@ class Page(HTMLParser):
         self.letters, self.linked = [0], [0]
         self.runs: list[tuple[int, list[str]]] = [(0, [])]
         self._open = [("page", 0)]
+        self._blocks = [0]  # positions in _open of the elements that aren't inline
+        self._at = defaultdict(list, page=[0])  # and of those with each tag
         self.feed(re.sub(r"<[A-Za-z/!][^<>]*$", "", html))  # a tag cut off at the end is no text
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
-            self._break() if tag == "hr" else self.runs[-1][1].append(" ")
+            if tag == "hr":
+                self._break()
+            elif tag == "br":
+                self.runs[-1][1].append(" ")
             return
         node = self._open[-1][1]
         if tag not in _INLINE:
-            if tag in ("p", "li"):
-                self._close_unended(tag)
+            if tag in ("p", "li") and self._open[self._blocks[-1]][0] == tag:
+                # A new paragraph or list item ends one that was left open in the same block.
+                self._close_from(self._blocks[-1])
                 node = self._open[-1][1]
             given = dict(attrs)
             names = re.findall(r"[a-z]+", f"{given.get('class') or ''} {given.get('id') or ''} {given.get('role') or ''}".lower())
             self.parents.append(node)
             self.tags.append(tag)
             self.names.append([f"name:{n}" for n in sorted(set(names))])
-            self.labels.append(int(given.get(_LABEL) or self.labels[node]))
+            label = given.get(_LABEL)
+            self.labels.append(int(label) if label in ("0", "1") else self.labels[node])
             self.letters.append(0)
             self.linked.append(0)
             node = len(self.parents) - 1
-            self._open.append((tag, node))
+            self._blocks.append(len(self._open))
+        self._at[tag].append(len(self._open))
+        self._open.append((tag, node))
+        if tag not in _INLINE:
             self._break()
-        else:
-            self._open.append((tag, node))
-
-    def _close_unended(self, tag: str) -> None:
-        """A new paragraph or list item ends one that was left open in the same block."""
-        for i in range(len(self._open) - 1, 0, -1):
-            if self._open[i][0] == tag:
-                del self._open[i:]
-                return
-            if self._open[i][0] not in _INLINE:
-                return
+
+    def _close_from(self, position: int) -> None:
+        """Close the open element at this position and all inside it."""
+        while len(self._open) > position:
+            tag, _ = self._open.pop()
+            self._at[tag].pop()
+            if self._blocks[-1] == len(self._open):
+                self._blocks.pop()
 
     def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self._open) - 1, 0, -1):
-            if self._open[i][0] == tag:
-                del self._open[i:]
-                if tag not in _INLINE:
-                    self._break()
-                return
+        if self._at[tag] and self._at[tag][-1] > 0:
+            self._close_from(self._at[tag][-1])
+            if tag not in _INLINE:
+                self._break()
 
     def _break(self) -> None:
         self.runs.append((self._open[-1][1], []))
 
     def handle_data(self, data: str) -> None:
-        names = [tag for tag, _ in self._open]
-        if names[-1] not in _SILENT:
+        tag, node = self._open[-1]
+        if tag not in _SILENT:
             self.runs[-1][1].append(data)
-            node = self._open[-1][1]
             self.letters[node] += len(data)
-            self.linked[node] += len(data) if "a" in names else 0
+            self.linked[node] += len(data) if self._at["a"] else 0
 
     def features(self, i: int) -> list[str]:
         letters = self.letters[i]
@@ -180,8 +186,28 @@ _ASIDE_NAMES = ["menu", "navbar", "nav", "breadcrumb", "header", "footer", "copy
 _NOTICES = ["ad", "ads", "advert", "advertisement", "sponsored", "promo", "banner", "cookie-notice", "consent", "alert", "popup"]
 
 
+#: A page made up for training, with the usual parts and elements.
+_EXAMPLE = """<html><head><title>Rivers and their valleys</title></head><body>
+<header><a href="/">The Daily Example</a><p>News from all over the country</p></header>
+<nav><ul><li><a href="/">Home</a></li><li><a href="/sport">Sport</a></li><li><a href="/contact">Contact</a></li></ul></nav>
+<div class="ad"><p>Save half the price on all garden chairs until the end of this week.</p></div>
+<article><h1>How rivers shape their valleys</h1>
+<p>Over thousands of years, running water carries stones and sand from the mountains to the plain, and the valley that it leaves behind tells how fast it ran.</p>
+<h2>In the mountains</h2><p>The slopes are steep and the river is narrow.</p><p>It runs fast.</p>
+<ul><li>Snow melts in spring.</li><li>Heavy rain in autumn moves even the large stones that lie in the bed for the rest of the year.</li></ul>
+<blockquote><p>Nobody who has seen the flood will build there again.</p></blockquote>
+<div><p>Further down, the river is wide and slow. It lays down what it has carried, and its banks grow a little with every flood.</p></div>
+<table><tr><th>River</th><th>Length</th></tr><tr><td>Upper reach</td><td>120 km</td></tr></table>
+<p>Read more in <a href="/plain">our report on the plain</a>, where most of the towns stand on old banks.</p></article>
+<aside><h3>Most read</h3><ul><li><a href="/a">Ten walks along the water</a></li><li><a href="/b">What the new bridge will cost the town and who pays for it</a></li></ul></aside>
+<form><label>Your address</label><button>Subscribe</button></form>
+<footer><p>All rights reserved.</p><ul><li><a href="/terms">Terms</a></li><li><a href="/privacy">Privacy</a></li></ul></footer>
+</body></html>"""
+
+
 def label_by_landmarks(html: str) -> str:
     """Mark article and main elements as content, and the parts with other purposes as not."""
+    html = re.sub(rf"\b{_LABEL}\b", "data-other", html, flags=re.I)
     html = re.sub(_MAIN, rf'<\1 {_LABEL}="1"', html, flags=re.I)
     html = re.sub(_ASIDE, rf'<\1 {_LABEL}="0"', html, flags=re.I)
     return re.sub(_NAMED, rf'<\1 {_LABEL}="0"\2', html, flags=re.I)
@@ -219,7 +245,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(labelled: DataFrame) -> ContentModel:
-    """Count the parameters on pages whose ``html`` has data-label="1" on content elements and
+    """Count the parameters on pages whose ``html`` has data-is-content="1" on content elements and
     "0" on others; an element without the attribute is labelled as its parent is."""
     counts = labelled.select("html").mapInArrow(_count, "feature string, state long, n long")
     table: dict[str, list[int]] = {}
@@ -228,8 +254,18 @@ def train(labelled: DataFrame) -> ContentModel:
     return ContentModel({key: tuple(pair) for key, pair in table.items()})
 
 
+def examples() -> list[str]:
+    """Labelled pages that come with the operator: one page under each of the customary names."""
+    page = label_by_landmarks(_EXAMPLE)
+    return [page, *(renamed(page, seed) for seed in range(len(_MAIN_NAMES) * len(_NOTICES)))]
+
+
 def labelled_sample(pages: DataFrame) -> DataFrame:
-    """SAMPLE pages that mark their main part by an element, as they are and renamed."""
+    """The pages of :func:`examples`, and SAMPLE different ones of ``pages`` that mark their main
+    part by an element, as they are and renamed. There may be none of the latter.
+
+    The pages are chosen by the hashes of their texts, so that no task gathers texts to sort them.
+    """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,14 +273,18 @@ def labelled_sample(pages: DataFrame) -> DataFrame:
             others = [renamed(html, seed) for seed, html in enumerate(plain)]
             yield pa.RecordBatch.from_arrays([pa.array(plain + others, pa.string())], ["html"])
 
-    marked = pages.where(F.col("html").rlike(f"(?i){_MAIN}")).orderBy(F.xxhash64("html")).limit(SAMPLE)
-    return stored(marked.select("html")).mapInArrow(label, "html string")
+    marked = pages.where(F.col("html").rlike(f"(?i){_MAIN}")).select("html", F.xxhash64("html").alias("hash"))
+    last = marked.select("hash").distinct().orderBy("hash").limit(SAMPLE).agg(F.max("hash")).first()[0]
+    sample = stored(marked.where(F.col("hash") <= F.lit(last).cast("long")).dropDuplicates(["hash"]).select("html"))
+    own = pages.sparkSession.createDataFrame([(html,) for html in examples()], "html string")
+    return sample.mapInArrow(label, "html string").unionByName(own)
 
 
 def extract(pages: DataFrame, model: ContentModel) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every row of ``pages``; other columns are ignored.
 
-    A null page counts as empty, and a page without content has an empty text.
+    A null page counts as empty, and a page without content has an empty text. Pages are read to
+    their end however long they are, and no pages give no rows.
     """
     model = pages.sparkSession.sparkContext.broadcast(model)
 
