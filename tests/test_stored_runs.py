@@ -13,7 +13,7 @@ from tests.test_edge_cases import event, stays_df
 from wardlake.operators.quality import icu_hourly_census
 from wardlake.plans import jobs
 from wardlake.plans.bronze import source_manifest
-from wardlake.plans.incremental import IncrementalKdigo
+from wardlake.plans.incremental import SCHEMAS, IncrementalKdigo
 from wardlake.plans.refresh import full_refresh
 from wardlake.sources.lakehouse import Lakehouse
 from wardlake.streaming import jobs as streams
@@ -63,6 +63,37 @@ def test_first_load_without_urine_or_creatinine(spark, stays, tmp_path):
     assert bag(no_urine.labels().collect()) == bag(no_labs.labels().collect())
 
 
+def test_untouched_stays_keep_their_files(spark, tmp_path):
+    rows = [(f"s{i}", f"p{i}", T, T + 90 * H, 70.0) for i in range(3)]
+    store = IncrementalKdigo(spark, str(tmp_path), stays_df(spark, rows), buckets=1)
+    lab = lambda i, hour, value: (f"p{i}", f"s{i}", T + hour * H, value, "50912")
+    none = event(spark, [lab(0, 0, "1")]).limit(0)
+    store.initial(event(spark, [lab(i, 1, "1.0") for i in range(3)]), none)
+    files = lambda: {p: p.stat().st_mtime_ns for p in (tmp_path / "silver_kdigo_labels").rglob("*.parquet")}
+    before, labels = files(), bag(store.labels().where("stay_id <> 's1'").collect())
+    assert [r.stay_id for r in store.merge(event(spark, [lab(1, 2, "1.5")]), none, load_id=1).collect()] == ["s1"]
+    after = files()
+    assert before.items() <= after.items()
+    added = spark.read.parquet(*(str(p) for p in after.keys() - before.keys()))
+    assert {r.stay_id for r in added.collect()} == {"s1"}
+    assert bag(store.labels().where("stay_id <> 's1'").collect()) == labels
+    assert [r.is_aki for r in store.labels().where("stay_id = 's1'").orderBy("charttime").collect()] == [False, True]
+
+
+def test_a_batch_that_stopped_half_way_changes_nothing(spark, stays, tmp_path, monkeypatch):
+    labs = [event(spark, [("p1", "s1", T + i * H, value, "50912")]) for i, value in enumerate(("1.0", "1.6"))]
+    store = IncrementalKdigo(spark, str(tmp_path), stays, buckets=2)
+    store.initial(labs[0], labs[0].limit(0))
+    before = {name: bag(store.table(name).collect()) for name in SCHEMAS}
+    with monkeypatch.context() as broken:
+        broken.setattr(store._versions, "write", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.merge(labs[1], labs[1].limit(0), load_id=1)
+    assert {name: bag(store.table(name).collect()) for name in SCHEMAS} == before
+    store.merge(labs[1], labs[1].limit(0), load_id=1)
+    assert sorted(r.is_aki for r in store.labels().collect()) == [False, True]
+
+
 def test_hourly_census_counts_every_hour(spark):
     spans = [(T, T + 30 * H), (T + 5 * H, T + 5 * H), (T + 20 * H, T + 800 * H), (dt.datetime(1850, 1, 1), dt.datetime(1850, 1, 1, 3))]
     spans += [(T + H, T), (None, T), (T + 900 * H, T + 901 * H)]

@@ -1,14 +1,14 @@
 """Incremental maintenance of the KDIGO tables as lab and output rows arrive in batches.
 
-Stored tables (creatinine, urine output, baselines, labels) and the raw logs are
-partitioned by a hash bucket of the patient id. A batch is appended to the raw logs, the buckets of the stays it
-can change are found (stays whose window covers a new creatinine result, and the stays of
-new urine readings), and only those buckets are recomputed from the logs and rewritten
-with dynamic partition overwrite. Every other bucket keeps its stored files. After each
-batch the stored tables equal a full rebuild on all rows received so far.
-
-Appends to the raw logs are keyed by a load id and overwrite that load's partition, so
-replaying a batch (after a failure or restart) does not duplicate rows.
+A batch is added to the raw history, the stays that it can change are found (stays whose window
+covers a new creatinine result, and the stays of new urine readings), and the rows of these
+stays alone are computed again and stored as their new version. Readers take the newest version
+of every stay. All other stays keep the rows and files that they have. After each batch the
+stored tables equal a full rebuild on all rows received so far.
+
+What a batch stores counts once the last of its writes, the list of versions, is complete. So a
+run that is stopped half-way changes nothing, and a batch that is replayed replaces its own rows.
+Replaced versions are dropped when the logs merge old batches (see :class:`BatchLog`).
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import codes as C
-from ..operators import cohort, kidney
 from ..functions.fhir import reference_id
+from ..operators import cohort, kidney
 from ..operators.intervals import interval_join
+from ..streaming.core import MERGE_AFTER, BatchLog
 
 BUCKET = "stay_bucket"
 LOAD = "load_id"
@@ -40,130 +41,108 @@ def stay_bucket(col, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
+def stay_bucket_of_ref(ref_col: str, buckets: int):
+    """The bucket of the patient or stay named by a reference column."""
+    return F.pmod(F.xxhash64(reference_id(ref_col)), F.lit(buckets)).cast("int")
+
+
+def touched_stays(labs: DataFrame, stays: DataFrame) -> DataFrame:
+    """Stays whose window covers at least one creatinine result of ``labs``."""
+    hits = interval_join(
+        cohort.creatinine_labs(labs).select("patient_id", "charttime"),
+        cohort.stay_windows(stays),
+        key="patient_id", time="charttime", start="window_start", end="window_end",
+        how="inner", window_cols=["window_stay_id"],
+    ).select(F.col("window_stay_id").alias("stay_id"))
+    return having(stays, hits, "stay_id")
+
+
+def having(rows: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose values in these columns, null included, occur in ``wanted``."""
+    keys = wanted.select(*(F.col(c).alias(f"__{c}") for c in columns)).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in columns]
+    return rows.join(keys, same, "left_semi")
+
+
+def newest(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("stay_id").agg(F.max(LOAD).alias(LOAD))
+
+
 class IncrementalKdigo:
     """Stored KDIGO tables kept current under appended lab and output batches.
 
-    Buckets are hashes of the patient id, so every stay of a patient (and every lab of
-    the patient, which may fall in any of those stays' windows) lives in one bucket. The
-    raw logs are partitioned by the same bucket, so a rebuild reads only the history of
-    the buckets it rewrites.
+    The history of raw rows is partitioned by a hash of the patient (labs, which may fall in the
+    window of any of the patient's stays) or of the stay (outputs), so a batch reads only the
+    partitions of what it touches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, stays: DataFrame, buckets: int = C.KDIGO_BUCKETS):
+    def __init__(
+        self, spark: SparkSession, root: str, stays: DataFrame, buckets: int = C.KDIGO_BUCKETS, merge_after: int = MERGE_AFTER
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
-        self.stays = stays.withColumn(BUCKET, stay_bucket("patient_id", buckets))
-        self._raw: dict[str, T.StructType] = {}
-        self.stay_buckets = self.stays.select(F.col("stay_id").alias("__sid"), F.col(BUCKET).alias("__sb"))
+        self.stays = stays
+        self.merge_after = merge_after
+        self._touched = self._log("touched_stays", f"stay_id string, {LOAD} bigint", newest)
+        self._versions = self._log("stay_versions", f"stay_id string, {LOAD} bigint", newest)
+        self._tables = {name: self._log(name, f"{schema}, {LOAD} bigint", self._current) for name, schema in SCHEMAS.items()}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str) -> DataFrame:
-        """A stored table without its bucket column."""
-        return self._read(name, T.StructType.fromDDL(SCHEMAS[name]), None)
-
-    def _read(self, name: str, schema: T.StructType, buckets: list[int] | None) -> DataFrame:
-        """The rows of all buckets or of some. The schema is declared, so a table that holds
-        no rows yet can be read too."""
-        stored = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
-        df = self.spark.read.schema(stored).parquet(self.path(name))
-        if buckets is not None:
-            df = df.where(F.col(BUCKET).isin(buckets))
-        return df.select(*schema.names)
-
-    def _by_stay(self, df: DataFrame) -> DataFrame:
-        """Rows keyed by stay_id with the bucket of the stay's patient; rows of unknown
-        stays take a bucket from their stay id."""
-        j = df.join(self.stay_buckets, df["stay_id"] == F.col("__sid"), "left")
-        return j.withColumn(BUCKET, F.coalesce(F.col("__sb"), stay_bucket("stay_id", self.buckets))).drop(
-            "__sid", "__sb"
-        )
-
-    def _append(self, name: str, rows: DataFrame, load_id: int) -> None:
-        self._raw[name] = rows.schema
-        if name == "bronze_labevents":
-            keyed = rows.withColumn(BUCKET, stay_bucket_of_ref("subject", self.buckets))
-        else:
-            keyed = self._by_stay(rows.withColumn("stay_id", reference_id("encounter"))).drop("stay_id")
-        (
-            keyed.withColumn(LOAD, F.lit(int(load_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET, LOAD)
-            .parquet(self.path(name))
-        )
-
-    def _log(self, name: str, buckets: list[int] | None) -> DataFrame:
-        return self._read(name, self._raw[name], buckets)
-
-    def _write(self, name: str, df: DataFrame, buckets: list[int] | None, by_patient: bool) -> None:
-        out = df.withColumn(BUCKET, stay_bucket("patient_id", self.buckets)) if by_patient else self._by_stay(df)
-        if buckets is not None:
-            out = out.where(F.col(BUCKET).isin(buckets))
-        writer = out.write.mode("overwrite").partitionBy(BUCKET)
-        if buckets is not None:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name))
-
-    def _bucket_rows(self, name: str, buckets: list[int] | None) -> DataFrame:
-        return self._read(name, T.StructType.fromDDL(SCHEMAS[name]), buckets)
-
-    def _rebuild(self, buckets: list[int] | None) -> None:
-        stays = self.stays
-        if buckets is not None:
-            stays = stays.where(F.col(BUCKET).isin(buckets))
-        stays = stays.drop(BUCKET)
-        labs = self._log("bronze_labevents", buckets)
-        outputs = self._log("bronze_outputevents", buckets)
-        self._write("silver_creatinine", cohort.silver_creatinine(labs, stays), buckets, by_patient=True)
-        self._write("silver_urine_output", cohort.silver_urine_output(outputs), buckets, by_patient=False)
-        creat_b = self._bucket_rows("silver_creatinine", buckets)
-        urine_b = self._bucket_rows("silver_urine_output", buckets)
-        self._write("silver_aki_baselines", kidney.silver_aki_baselines(creat_b, stays), buckets, by_patient=False)
-        base_b = self._bucket_rows("silver_aki_baselines", buckets)
-        labels = kidney.silver_kdigo_labels(creat_b, base_b, urine_b, stays)
-        self._write("silver_kdigo_labels", labels, buckets, by_patient=False)
+    def _log(self, name: str, schema: str | T.StructType, combine=None, partition_by: tuple[str, ...] = ()) -> BatchLog:
+        return BatchLog(self.spark, self.path(name), schema, combine, partition_by, self.merge_after)
 
-    def initial(self, labevents: DataFrame, outputevents: DataFrame, load_id: int = 0) -> None:
-        """Full build from the initial load."""
-        self._append("bronze_labevents", labevents, load_id)
-        self._append("bronze_outputevents", outputevents, load_id)
-        self._rebuild(None)
-
-    def affected_buckets(self, labevents: DataFrame, outputevents: DataFrame) -> list[int]:
-        """Buckets of the stays a batch can change (at most ``buckets`` small ints)."""
-        labs = cohort.creatinine_labs(labevents).select("patient_id", "charttime")
-        windows = cohort.stay_windows(self.stays.drop(BUCKET)).withColumn(
-            BUCKET, stay_bucket("patient_id", self.buckets)
-        )
-        hit = interval_join(
-            labs, windows, key="patient_id", time="charttime", start="window_start",
-            end="window_end", how="inner", window_cols=[BUCKET],
-        ).select(F.col(BUCKET).alias("b"))
-        urine = self._by_stay(cohort.silver_urine_output(outputevents).select("stay_id")).select(
-            F.col(BUCKET).alias("b")
-        )
-        ids = hit.unionByName(urine).distinct()
-        return sorted(r["b"] for r in ids.collect())
-
-    def merge(self, labevents: DataFrame, outputevents: DataFrame, load_id: int) -> list[int]:
-        """Append one batch and rewrite only the buckets it touches; returns them."""
-        buckets = self.affected_buckets(labevents, outputevents)
-        self._append("bronze_labevents", labevents, load_id)
-        self._append("bronze_outputevents", outputevents, load_id)
-        if buckets:
-            self._rebuild(buckets)
-        return buckets
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to the newest version of their stay."""
+        return having(rows, newest(self._versions.read()), "stay_id", LOAD)
+
+    def table(self, name: str) -> DataFrame:
+        """A stored table as it is after the last complete batch."""
+        return self._current(self._tables[name].read()).drop(LOAD)
 
     def labels(self) -> DataFrame:
         return self.table("silver_kdigo_labels")
 
+    def _history(self, name: str, rows: DataFrame, reference: str, ids: DataFrame, load_id: int) -> DataFrame:
+        """Add a batch's raw rows, and return all rows in the buckets of these ids (at most
+        ``buckets`` numbers)."""
+        schema = T.StructType([*rows.schema.fields, T.StructField(BUCKET, T.IntegerType())])
+        log = self._log(name, schema, partition_by=(BUCKET,))
+        log.write(rows.withColumn(BUCKET, stay_bucket_of_ref(reference, self.buckets)), load_id)
+        wanted = [r[0] for r in ids.select(stay_bucket(ids.columns[0], self.buckets)).distinct().collect()]
+        return log.read().where(F.col(BUCKET).isin(wanted)).drop(BUCKET)
+
+    def _store(self, name: str, rows: DataFrame, load_id: int) -> DataFrame:
+        """Write the rows of a batch's stays and read them back."""
+        columns = T.StructType.fromDDL(SCHEMAS[name]).names
+        self._tables[name].write(rows.select(*columns, F.lit(load_id).cast("bigint").alias(LOAD)), load_id)
+        return self._tables[name].read(load_id).drop(LOAD)
 
-def stay_bucket_of_ref(ref_col: str, buckets: int):
-    """The bucket of the patient named by a reference column."""
-    return F.pmod(F.xxhash64(reference_id(ref_col)), F.lit(buckets)).cast("int")
+    def initial(self, labevents: DataFrame, outputevents: DataFrame, load_id: int = 0) -> None:
+        """Build the tables from the initial load."""
+        self.merge(labevents, outputevents, load_id)
+
+    def merge(self, labevents: DataFrame, outputevents: DataFrame, load_id: int) -> DataFrame:
+        """Add one batch and store the stays that it touches anew; returns their ids.
+
+        ``load_id`` rises from batch to batch; only the last batch may be given again.
+        """
+        changed = touched_stays(labevents, self.stays).select("stay_id")
+        changed = changed.unionByName(cohort.silver_urine_output(outputevents).select("stay_id")).distinct()
+        self._touched.write(changed.withColumn(LOAD, F.lit(load_id).cast("bigint")), load_id)
+        touched = self._touched.read(load_id)
+        stays = having(self.stays, touched, "stay_id")
+
+        labs = self._history("bronze_labevents", labevents, "subject", stays.select("patient_id"), load_id)
+        outputs = self._history("bronze_outputevents", outputevents, "encounter", touched.select("stay_id"), load_id)
+        creatinine = self._store("silver_creatinine", cohort.silver_creatinine(labs, stays), load_id)
+        urine = self._store("silver_urine_output", having(cohort.silver_urine_output(outputs), touched, "stay_id"), load_id)
+        baselines = self._store("silver_aki_baselines", kidney.silver_aki_baselines(creatinine, stays), load_id)
+        self._store("silver_kdigo_labels", kidney.silver_kdigo_labels(creatinine, baselines, urine, stays), load_id)
+        self._versions.write(touched, load_id)
+        return touched.select("stay_id")
 
 
 def labels_after_batches(

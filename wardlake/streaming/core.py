@@ -156,9 +156,10 @@ class BatchLog:
                 path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
                 _written.discard(name)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches; no rows if nothing was logged."""
-        return self._load([folder for *_, folder in self._folders()[0]])
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """The rows of all batches, or of one that isn't merged yet; no rows if nothing was logged."""
+        live, _ = self._folders()
+        return self._load([folder for first, last, folder in live if batch_id is None or first == last == batch_id])
 
 
 def run_available(query_builder, checkpoint: str):

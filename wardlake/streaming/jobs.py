@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,8 +17,8 @@ from pyspark.sql import types as T
 from ..functions import codes as C
 from ..functions.fhir import hour_floor, interval_lit
 from ..operators import cohort, kidney
-from ..operators.intervals import interval_join, sessionize
-from ..plans.incremental import IncrementalKdigo, stay_bucket, stay_bucket_of_ref
+from ..operators.intervals import sessionize
+from ..plans.incremental import IncrementalKdigo, stay_bucket, stay_bucket_of_ref, touched_stays
 from ..sources.lakehouse import row_counts
 from .core import MERGE_AFTER, BatchLog, folder_stream, run_available
 
@@ -196,17 +195,6 @@ def vitals_sessions(readings: DataFrame, gap: timedelta = timedelta(hours=2)) ->
 # ---------------------------------------------------------------------------
 
 
-def touched_stays(labs: DataFrame, stays: DataFrame) -> DataFrame:
-    """Stays whose window covers at least one creatinine result of ``labs``."""
-    hits = interval_join(
-        cohort.creatinine_labs(labs).select("patient_id", "charttime"),
-        cohort.stay_windows(stays),
-        key="patient_id", time="charttime", start="window_start", end="window_end",
-        how="inner", window_cols=["window_stay_id"],
-    ).select(F.col("window_stay_id").alias("stay_id")).distinct()
-    return stays.join(hits, "stay_id", "left_semi")
-
-
 def stream_creatinine_alerts(
     spark: SparkSession, labs: DataFrame, stays: DataFrame, root: str, checkpoint: str,
     buckets: int = C.KDIGO_BUCKETS, merge_after: int = MERGE_AFTER,
@@ -258,27 +246,17 @@ def stream_kdigo_labels(
 ) -> DataFrame:
     """Keep the KDIGO labels current as lab and output rows stream in, late rows included.
 
-    Each micro-batch is merged into bucketed stored tables (see
-    :class:`wardlake.plans.incremental.IncrementalKdigo`): only the stay buckets it touches
-    are recomputed and rewritten. The batch id is the load id, so a replayed batch
-    replaces its own rows.
+    Each micro-batch is merged into stored tables that keep a version of every stay (see
+    :class:`wardlake.plans.incremental.IncrementalKdigo`): only the stays it touches are
+    computed and stored anew. The batch id is the load id, so a replayed batch replaces its
+    own rows.
     """
     kwargs = {"buckets": buckets} if buckets else {}
     store = IncrementalKdigo(spark, root, stays, **kwargs)
     lab_cols, out_cols = labs.columns, outputs.columns
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        lab_b = _part(df, "lab", lab_cols)
-        out_b = _part(df, "output", out_cols)
-        try:
-            spark.read.parquet(store.path("silver_kdigo_labels")).schema
-            ready = True
-        except AnalysisException:
-            ready = False
-        if ready:
-            store.merge(lab_b, out_b, load_id=batch_id)
-        else:
-            store.initial(lab_b, out_b, load_id=batch_id)
+        store.merge(_part(df, "lab", lab_cols), _part(df, "output", out_cols), load_id=batch_id)
 
     stream = tagged_union({"lab": labs, "output": outputs})
     run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
