@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm.storage import on_texts, stored, table
+from wardlake.llm.storage import on_texts, sample_texts, table
 
 #: Pages used for training, at most.
 SAMPLE = 1000
@@ -263,8 +263,6 @@ def examples() -> list[str]:
 def labelled_sample(pages: DataFrame) -> DataFrame:
     """The pages of :func:`examples`, and SAMPLE different ones of ``pages`` that mark their main
     part by an element, as they are and renamed. There may be none of the latter.
-
-    The pages are chosen by the hashes of their texts, so that no task gathers texts to sort them.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,9 +271,7 @@ def labelled_sample(pages: DataFrame) -> DataFrame:
             others = [renamed(html, seed) for seed, html in enumerate(plain)]
             yield pa.RecordBatch.from_arrays([pa.array(plain + others, pa.string())], ["html"])
 
-    marked = pages.where(F.col("html").rlike(f"(?i){_MAIN}")).select("html", F.xxhash64("html").alias("hash"))
-    last = marked.select("hash").distinct().orderBy("hash").limit(SAMPLE).agg(F.max("hash")).first()[0]
-    sample = stored(marked.where(F.col("hash") <= F.lit(last).cast("long")).dropDuplicates(["hash"]).select("html"))
+    sample = sample_texts(pages.where(F.col("html").rlike(f"(?i){_MAIN}")), "html", SAMPLE)
     own = pages.sparkSession.createDataFrame([(html,) for html in examples()], "html string")
     return sample.mapInArrow(label, "html string").unionByName(own)
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.llm.spans import count_kind, find_spans, in_order, overlaps, written
-from wardlake.llm.storage import documents
+from wardlake.llm.storage import documents, sample_texts
 
 KINDS = ["assign", "access", "hex", "random"]
 
@@ -23,13 +23,14 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[
 ASSIGN_HEAD = r"""^(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 ACCESS = r"AKIA[A-Z0-9]{14,}+"
 HEX = r"[0-9a-f]{16,}+"
-#: Tokens long enough to judge, with a digit and a letter, as keys have.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])(?=[0-9+/_=-]{0,40}[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
+#: Tokens long enough to judge. Whether they are random is left to the models.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
 
 #: Labelled strings of each class used for training, at most.
 SAMPLE = 20000
-#: Mean log-likelihood ratio per pair of characters above which a token counts as random.
-THRESHOLD = 0.7
+#: Log-likelihood ratio of a whole token above which it counts as random: ordinary tokens are
+#: taken to be some 20,000 times as frequent.
+THRESHOLD = 10.0
 _CODES = 128
 
 
@@ -46,25 +47,28 @@ def _pair_codes(value: Column) -> Column:
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
-    """Columns value and random: made-up keys, and identifiers built from words of the texts.
+    """Columns value and random: made-up keys, and ordinary tokens built from words of the texts.
 
-    Keys are digests in hex and base64. Identifiers are neighbouring words joined as in
-    source code, with a number at the end of some. Both are bounded by SAMPLE.
+    Keys are digests in hex and base64. Ordinary tokens are neighbouring words joined as in
+    source code and in paths, with a number at the end of some, grouped numbers, and lines
+    drawn with one character. Both are bounded by SAMPLE.
     """
     spark = docs.sparkSession
-    number = F.col("id").cast("string")
-    digest = F.sha2(number, 256)
+    digest = F.sha2(F.col("id").cast("string"), 256)
     mixed = F.regexp_replace(F.base64(F.unhex(digest)), "=", "")
     random = spark.range(SAMPLE).select(F.when(F.col("id") % 4 == 0, F.substring(digest, 1, 40)).otherwise(F.substring(mixed, 1, 40)).alias("value"), F.lit(1).alias("random"))
     words = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{3,12}\b"), F.lit(0))
-    first = docs.where("text is not null").select(F.xxhash64("doc_id").alias("order"), "text").orderBy("order").limit(SAMPLE // 20)
-    first = first.select("order", F.slice(words, 1, 60).alias("words"))
+    first = sample_texts(docs, "text", SAMPLE // 20).select(F.xxhash64("text").alias("order"), F.slice(words, 1, 60).alias("words"))
     triples = first.select("order", "words", F.explode(F.sequence(F.lit(1), F.size("words") - 3, F.lit(3))).alias("i")).where("size(words) > 3")
     three = F.slice("words", F.col("i"), 3)
     styles = [F.array_join(three, "_"), F.array_join(F.transform(three, F.initcap), ""), F.lower(F.array_join(three, "-")), F.upper(F.array_join(three, "_"))]
-    style = F.pmod(F.xxhash64("order", "i"), F.lit(8))
-    named = reduce(lambda other, i: F.when(style % 4 == i, styles[i]).otherwise(other), range(1, 4), styles[0])
-    suffix = F.when(style >= 4, F.concat(F.lit("_"), F.pmod(F.xxhash64("i", "order"), F.lit(10000)).cast("string"))).otherwise("")
+    styles += [F.concat(F.lit("/"), F.array_join(three, "/"), F.lit("/")), F.lower(F.array_join(three, "")), F.upper(F.array_join(three, ""))]
+    styles += [F.repeat(F.substring(F.lit("-=_/+"), (F.col("i") % 5 + 1).cast("int"), F.lit(1)), F.lit(20))]
+    number = lambda *salt: F.pmod(F.xxhash64("order", "i", *map(F.lit, salt)), F.lit(10000)).cast("string")
+    styles += [F.concat_ws("-", number(1), number(2), F.concat_ws("/", number(3), number(4)), number(5))]
+    style = F.pmod(F.xxhash64("order", "i"), F.lit(2 * len(styles)))
+    named = reduce(lambda other, i: F.when(style % len(styles) == i, styles[i]).otherwise(other), range(1, len(styles)), styles[0])
+    suffix = F.when(style >= len(styles), F.concat(F.lit("_"), number(0))).otherwise("")
     return random.unionByName(triples.select(F.concat(named, suffix).alias("value"), F.lit(0).alias("random")).limit(SAMPLE))
 
 
@@ -85,14 +89,15 @@ def train(samples: DataFrame) -> list[float]:
 def scan(docs: DataFrame, weights: list[float]) -> DataFrame:
     """One row per row of ``docs``: doc_id and found, the spans in order with their values.
 
-    ``docs`` needs doc_id and text; other columns are ignored. Null texts hold nothing.
+    ``docs`` needs doc_id and text; other columns are ignored. Null texts hold nothing, and
+    long ones are read whole.
     Random strings are reported where no known shape overlaps them.
     """
     # One constant of 128 x 128 numbers, which Spark parses once when it plans the query.
     table = F.split(F.lit(",".join(f"{w:.4f}" for w in weights)), ",").cast("array<double>")
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select("doc_id", base_spans(text).alias("base"), find_spans(text, CANDIDATE, "random").alias("tokens"))
-    score = lambda s: F.aggregate(_pair_codes(s["value"]), F.lit(0.0), lambda total, pair: total + F.get(table, pair)) / (F.length(s["value"]) - 1)
+    score = lambda s: F.aggregate(_pair_codes(s["value"]), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
     random = F.filter("tokens", lambda s: ~overlaps(s, F.col("base")) & (score(s) > THRESHOLD))
     return found.select("doc_id", in_order(F.concat("base", random), KINDS).alias("found"))
 

@@ -48,6 +48,16 @@ def on_texts(function: Callable, returns: str) -> Callable:
     return F.arrow_udf(function, returns)
 
 
+def sample_texts(df: DataFrame, column: str, size: int) -> DataFrame:
+    """``size`` different texts of a column, or all if there are fewer, stored.
+
+    They are those with the smallest hashes, so no task gathers whole texts to sort them.
+    """
+    texts = df.where(F.col(column).isNotNull()).select(column, F.xxhash64(column).alias("hash"))
+    last = texts.select("hash").distinct().orderBy("hash").limit(size).agg(F.max("hash")).first()[0]
+    return stored(texts.where(F.col("hash") <= F.lit(last).cast("long")).dropDuplicates(["hash"]).select(column))
+
+
 def numbered(df: DataFrame) -> DataFrame:
     """``df``, stored with a number ``_row`` that tells apart rows without id or with the same."""
     return stored(df.withColumn("_row", F.monotonically_increasing_id()))
