@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from wardlake.llm import near_dedup
 from wardlake.llm.exact_dedup import drop_copies, group_copies
 from wardlake.llm.near_dedup import drop_near_copies, group_near_copies
 
@@ -92,3 +93,16 @@ def test_copies_that_only_meet_across_groups(spark):
     assert similarity(*texts[:2]) == 0.8
     got = dict(group_near_copies(spark.createDataFrame([(i, t, "k", "d") for i, t in enumerate(texts)], SCHEMA)).collect())
     assert got == {i: i for i in range(len(texts))} | {1: 0}
+
+
+def test_texts_of_one_template_are_not_all_compared(spark, monkeypatch):
+    rng = random.Random(7)
+    template = [f"w{i}" for i in range(120)]
+    texts = [" ".join([*template, *(f"own{rng.randrange(10**9)}" for _ in range(60))]) for _ in range(400)]
+    texts[0] = texts[399].replace("w7 ", "edit ")
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    compared, compare = [], near_dedup._compare
+    monkeypatch.setattr(near_dedup, "_compare", lambda pairs, texts: compared.append(pairs.count()) or compare(pairs, texts))
+    links = near_dedup._across_groups(rows.selectExpr("1L as bucket", "id", "id as root"), rows)
+    assert [tuple(r) for r in links.collect()] == [(399, 0)]
+    assert 0 < sum(compared) < len(texts)
