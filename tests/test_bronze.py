@@ -76,3 +76,20 @@ def test_review_export_removes_zone(spark):
     text = "".join(open(os.path.join(out, "bronze_times", f)).read()
                    for f in os.listdir(os.path.join(out, "bronze_times")) if f.endswith(".csv"))
     assert "2150-03-01T10:00:00.123456" in text and "05:00:00" not in text
+
+
+def test_csv_files_are_split_unless_a_field_holds_a_line_break(spark, tmp_path):
+    plain = [(str(i), f"a, \"b\" {i}", None if i % 3 else "") for i in range(3000)]
+    broken = [*plain, ("x", "two\nlines", "y"), ("y", "bare\rreturn", None)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        for name, rows, tasks in (("plain", plain, range(3, 99)), ("broken", broken, [1])):
+            text = "".join(",".join("" if v is None else '"' + v.replace('"', '""') + '"' for v in row) + "\n" for row in [("a", "b", "c"), *rows])
+            (tmp_path / f"{name}.csv").write_text(text, newline="")
+            read = csv_ingest(spark, str(tmp_path / f"{name}.csv"))
+            assert read.rdd.getNumPartitions() in tasks
+            assert sorted(map(tuple, read.collect()), key=str) == sorted(rows, key=str)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
