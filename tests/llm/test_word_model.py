@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from wardlake.llm.quality import judge
+from wardlake.llm.quality import judge, keep_good
 from wardlake.llm.word_model import discounts, word_surprise
 
 PARTS = ["the a one".split(), "old small quiet green".split(), "river valley village harbour".split(), "follows crosses feeds guards".split()]
@@ -57,3 +57,14 @@ def test_shuffled_words_are_rejected(spark):
     docs = spark.createDataFrame([(i, " ".join(words), "en") for i, words in enumerate(good + mixed)], "doc_id long, text string, lang string")
     kept = {r.doc_id for r in judge(docs).collect() if r.kept}
     assert not any(i in kept for i in range(300, 306)) and len(kept) > 280
+
+
+def test_only_judged_texts_stay_in_the_corpus(spark):
+    rng = random.Random(5)
+    good = [sum((sentence(rng) for _ in range(12)), []) for _ in range(300)]
+    rows = [(i, " ".join(words), None if i % 3 else "en", i) for i, words in enumerate([*good, rng.sample(good[0], len(good[0]))])]
+    docs = spark.createDataFrame([*rows, rows[1], (999, None, None, 0)], "doc_id long, text string, lang string, words long")
+    kept = keep_good(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in judge(docs).collect() if r.kept)
+    assert not {300, 999} & {r.doc_id for r in kept.collect()}
