@@ -3,12 +3,14 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from wardlake.llm.quality import judge, keep_good
-from wardlake.llm.word_model import discounts, word_surprise
+from wardlake.llm.word_model import PairModel, discounts, word_surprise
 
 PARTS = ["the a one".split(), "old small quiet green".split(), "river valley village harbour".split(), "follows crosses feeds guards".split()]
 
@@ -50,6 +52,17 @@ def test_surprise_equals_a_plain_model(spark):
     assert all(abs(got[h] - want) < 1e-3 for h, want in zip(hashes, plain(texts), strict=True))
 
 
+def test_a_very_frequent_pair_takes_little_memory():
+    blocks = lambda: (np.arange(1 << 18, dtype=np.uint64) % np.uint64(1000) | np.uint64(7 << 16) for _ in range(64))
+    tracemalloc.start()
+    sums = PairModel.sums(blocks())
+    pair, log_p = PairModel.of(sums).log_p(blocks())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sums[0].sum() == 1000 and pair.tolist() == [7] and len(log_p) == 1
+    assert peak < 64 << 20  # all places take 128 MB
+
+
 def test_shuffled_words_are_rejected(spark):
     rng = random.Random(4)
     good = [sum((sentence(rng) for _ in range(12)), []) for _ in range(300)]

@@ -33,7 +33,7 @@ ORDER = 4
 CLASSES = 40
 _OTHER, _ACCENTED = 33, 34
 
-_CLASS = np.full(256, _OTHER, np.int64)
+_CLASS = np.full(256, _OTHER, np.int32)
 _CLASS[97:123] = np.arange(26)
 _CLASS[65:91] = 26
 _CLASS[48:58] = 27
@@ -48,14 +48,18 @@ _SYMBOL = _CLASS == 32
 def _ngrams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all n-grams in text order, and where those of each text begin and end."""
     lead = (chunk.data & 0xC0) != 0x80
-    at = np.flatnonzero(lead)
-    code = _CLASS[chunk.data[at]]
-    wide = np.flatnonzero(chunk.data[at] >= 0xC0)
-    code[wide] = _ACCENTED + chunk.data[at[wide] + 1] % (CLASSES - _ACCENTED)
-    edges = np.searchsorted(at, chunk.edges)
-    key = np.zeros(max(0, len(code) - ORDER + 1), np.int64)
+    if lead.all():
+        code, edges = _CLASS[chunk.data], chunk.edges
+    else:
+        at = np.flatnonzero(lead)
+        first = chunk.data[at]
+        code, edges = _CLASS[first], np.searchsorted(at, chunk.edges)
+        wide = np.flatnonzero(first >= 0xC0)
+        code[wide] = _ACCENTED + chunk.data[at[wide] + 1] % (CLASSES - _ACCENTED)
+    key = np.zeros(max(0, len(code) - ORDER + 1), np.int32)
     for j in range(ORDER):
-        key = key * CLASSES + code[j : j + len(key)]
+        key *= CLASSES
+        key += code[j : j + len(key)]
     inside = np.ones(len(key), bool)
     for j in range(1, ORDER):
         cut = edges[1:-1] - j
@@ -115,9 +119,8 @@ class NgramModel:
             p = _find(level.keys, level.shares, own, 0.0) + _find(level.contexts, level.weights, own // CLASSES, 1.0) * p
         return p
 
-    def scores(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    def scores(self, key: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of n-grams of each text and the sum of their log probabilities."""
-        key, edges = _ngrams(chunk)
         total = np.concatenate([[0.0], np.cumsum(self._logs[key], dtype=np.float64)])
         return np.diff(edges), np.diff(total[edges])
 
@@ -204,7 +207,7 @@ def count_ngrams(texts: DataFrame, model: NgramModel | None = None) -> NgramMode
             for (chunk,) in chunks(batch.column(0)):
                 keys, edges = _ngrams(chunk)
                 if model is not None:
-                    n, log_p = model.value.scores(chunk)
+                    n, log_p = model.value.scores(keys, edges)
                     center = batch.column(1)[done : done + len(n)].to_numpy(zero_copy_only=False).astype(float)
                     near = np.abs(-log_p / np.maximum(n, 1) - center) <= TRIM * np.sqrt(_SPREAD**2 + 1 / np.maximum(n, 1))
                     keys = keys[np.repeat(near, np.diff(edges))]
@@ -226,7 +229,7 @@ def _scored(text: Column, model: NgramModel, spark: SparkSession, base: bool = T
     def score(texts: pa.Array) -> pa.Array:
         parts = []
         for (chunk,) in chunks(texts):
-            n, log_p = model.value.scores(chunk)
+            n, log_p = model.value.scores(*_ngrams(chunk))
             parts.append((_base_counts(chunk) if base else {}) | {"ngrams": n, "log_p": log_p})
         join = lambda name, kind: pa.array(np.concatenate([np.zeros(0, kind), *(p[name] for p in parts)]))
         return pa.StructArray.from_arrays([*(join(n, np.int64) for n in names), join("log_p", float)], [*names, "log_p"])
