@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from wardlake.plans import bronze
 from wardlake.plans.bronze import bronze_ingest, bronze_review_export, source_manifest
 from wardlake.plans.refresh import full_refresh
 from wardlake.plans.silver import MissingBronzeTables
@@ -93,3 +94,14 @@ def test_csv_files_are_split_unless_a_field_holds_a_line_break(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_export_with_line_breaks_comes_in_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bronze, "ROWS_PER_FILE", 100)
+    lake = Lakehouse.create(spark)
+    lake.replace("bronze_notes", spark.range(0, 1000, 1, 1).selectExpr("cast(id as string) as id", "concat('line\\n', id) as note"))
+    assert [tuple(r) for r in bronze_review_export(lake, str(tmp_path)).collect()] == [("bronze_notes", 1000)]
+    files = list((tmp_path / "bronze_notes").glob("*.csv"))
+    assert len(files) == 10
+    back = csv_ingest(spark, str(tmp_path / "bronze_notes"))
+    assert sorted((int(r.id), r.note) for r in back.collect()) == [(i, f"line\n{i}") for i in range(1000)]
