@@ -8,6 +8,7 @@ import pytest
 from wardlake.llm import near_dedup
 from wardlake.llm.exact_dedup import drop_copies, group_copies
 from wardlake.llm.near_dedup import drop_near_copies, group_near_copies
+from wardlake.llm.storage import split_by_keys, without
 
 SCHEMA = "doc_id long, text string, kept string, digest string"
 
@@ -106,3 +107,15 @@ def test_texts_of_one_template_are_not_all_compared(spark, monkeypatch):
     links = near_dedup._across_groups(rows.selectExpr("1L as bucket", "id", "id as root"), rows)
     assert [tuple(r) for r in links.collect()] == [(399, 0)]
     assert 0 < sum(compared) < len(texts)
+
+
+@pytest.mark.parametrize("n_keys", [0, 1, 300])
+def test_few_rows_without_a_key_are_moved_to_meet_the_keys(spark, n_keys):
+    rows = spark.range(5000).selectExpr("if(id < 4990, id, null) as id", "'text' as text")
+    keys = spark.range(n_keys).selectExpr("id * 7 as id")
+    some, others = split_by_keys(rows, rows["id"], keys)
+    some, others = some.collect(), others.collect()
+    assert len(some) + len(others) == 5000 and len(some) < n_keys + 500
+    assert not {r.id for r in others} & {7 * i for i in range(n_keys)}
+    left = [r.id for r in without(rows, keys, "id").collect()]
+    assert len(left) == 5000 - n_keys and not set(left) & {7 * i for i in range(n_keys)}

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.storage import documents, numbered, stored
+from wardlake.llm.storage import documents, numbered, stored, without
 
 #: Digests on more than one in SHARE rows are found for certain.
 SHARE = 500
@@ -82,7 +82,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     rows = numbered(docs)
     groups = group_copies(rows.select(F.struct("doc_id", "_row").alias("doc_id"), "text"))
     dropped = stored(groups.where("not kept").select("doc_id._row"))
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    return without(rows, dropped, "_row").select(*docs.columns)
 
 
 def exact_dedup_query(spark: SparkSession, source_dir: str) -> DataFrame:

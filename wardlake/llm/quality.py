@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm.storage import documents, on_texts, stored
+from wardlake.llm.storage import documents, on_texts, split_by_keys, stored
 from wardlake.llm.word_model import discounts, word_surprise
 from wardlake.llm.words import SPACE, Chunk, chunks, windows
 
@@ -309,7 +309,9 @@ def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that ``judge`` keeps, with all their columns."""
     bad = _judged(docs.select("text", "lang")).where(~F.col("kept")).select(F.col("text_hash").alias("_bad_text"), F.col("lang").alias("_bad_lang"))
     same = (F.xxhash64("text") == F.col("_bad_text")) & F.col("lang").eqNullSafe(F.col("_bad_lang"))
-    return docs.join(stored(bad.distinct()), same, "left_anti")
+    bad = stored(bad.distinct())
+    some, others = split_by_keys(docs, F.xxhash64("text"), bad.select("_bad_text"))
+    return others.unionByName(some.join(bad, same, "left_anti"))
 
 
 def quality_query(spark: SparkSession, source_dir: str) -> DataFrame:
