@@ -78,10 +78,14 @@ def stay_windows(stays: DataFrame, lookback: timedelta = C.STAY_LOOKBACK) -> Dat
     )
 
 
+def creatinine_rows(labevents: DataFrame, codes=C.CREATININE_CODES) -> DataFrame:
+    """The lab rows, as exported, that hold a creatinine result."""
+    return labevents.where(contains_any("code", codes) & F.col("valueQuantity").isNotNull())
+
+
 def creatinine_labs(labevents: DataFrame, codes=C.CREATININE_CODES) -> DataFrame:
     """Creatinine results with a parsed value: patient_id, stay_id, charttime, valuenum, code."""
-    rows = labevents.where(contains_any("code", codes) & F.col("valueQuantity").isNotNull())
-    return events_flatten(rows).where(F.col("valuenum").isNotNull())
+    return events_flatten(creatinine_rows(labevents, codes)).where(F.col("valuenum").isNotNull())
 
 
 def silver_creatinine(
@@ -125,17 +129,18 @@ def silver_urine_output(outputevents: DataFrame, codes=C.URINE_CODES) -> DataFra
 
 def vitals_classify(chartevents: DataFrame, labevents: DataFrame, code_map=C.VITAL_CODES) -> DataFrame:
     """Chart and lab readings labelled heart_rate, map or bun (first match wins)."""
-    all_codes = [code for code, _ in code_map]
-    stacked = (
-        events_flatten(chartevents.where(contains_any("code", all_codes)))
-        .unionByName(events_flatten(labevents.where(contains_any("code", all_codes))))
-    )
+    return labelled_vitals(chartevents, code_map).unionByName(labelled_vitals(labevents, code_map))
+
+
+def labelled_vitals(events: DataFrame, code_map=C.VITAL_CODES) -> DataFrame:
+    """The labelled readings of one table of events."""
+    readings = events_flatten(events.where(contains_any("code", [code for code, _ in code_map])))
     vital = None
     for code, name in code_map:
         vital = (F.when(F.col("code").contains(code), F.lit(name)) if vital is None
                  else vital.when(F.col("code").contains(code), F.lit(name)))
     return (
-        stacked.withColumn("vital_type", vital)
+        readings.withColumn("vital_type", vital)
         .where(F.col("vital_type").isNotNull() & F.col("valuenum").isNotNull())
         .select("stay_id", "patient_id", "charttime", "valuenum", "vital_type")
     )

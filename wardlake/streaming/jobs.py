@@ -112,9 +112,8 @@ def urine_hourly_totals(log_rows: DataFrame) -> DataFrame:
 
 
 def _vitals(df: DataFrame, stays: DataFrame) -> DataFrame:
-    chart = df.where(F.col(SOURCE) == "chart")
-    lab = df.where(F.col(SOURCE) == "lab")
-    return cohort.silver_vitals(cohort.vitals_classify(chart, lab), stays)
+    # Both sources are labelled alike, so one pass over the batch does for both.
+    return cohort.silver_vitals(cohort.labelled_vitals(df), stays)
 
 
 def stream_latest_vitals(
@@ -201,7 +200,7 @@ def stream_creatinine_alerts(
 ) -> DataFrame:
     """Alerts (stay, time) where creatinine rose >= 0.3 mg/dL within 48 hours.
 
-    Each batch is added to a lab history; the stays it touches are re-evaluated over
+    Each batch's creatinine results are added to a history; the stays it touches are re-evaluated over
     their whole history, since a late lower result can turn later results into alerts.
     Adding rows only lowers window minima, so alerts are never withdrawn and the merged
     alert log keeps the largest rise per (stay, time).
@@ -214,8 +213,8 @@ def stream_creatinine_alerts(
     def per_batch(df: DataFrame, batch_id: int) -> None:
         # The history is partitioned by patient bucket, so re-evaluating the touched stays
         # reads only the buckets of their patients.
-        history.write(df.withColumn("bucket", stay_bucket_of_ref("subject", buckets)), batch_id)
-        affected = touched_stays(df, stays)
+        history.write(cohort.creatinine_rows(df).withColumn("bucket", stay_bucket_of_ref("subject", buckets)), batch_id)
+        affected = touched_stays(history.read(batch_id), stays)
         wanted = [r["b"] for r in affected.select(stay_bucket("patient_id", buckets).alias("b")).distinct().collect()]
         if not wanted:
             return
